@@ -1,0 +1,3 @@
+-- Completed months from each customer group's last order to the as-of date (negative when later).
+SELECT customer_number, customer_name, age, last_order_date, recency
+FROM $report_customers

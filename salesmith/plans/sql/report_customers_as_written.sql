@@ -1,0 +1,5 @@
+-- The customer report's original twelve columns: the column named lifespan holds the product count.
+SELECT customer_number, customer_name, age, age_group, customer_segment, last_order_date,
+       total_orders, total_sales, total_quantity, total_products AS lifespan,
+       avg_order_value, avg_monthly_spend
+FROM $report_customers
