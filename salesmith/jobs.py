@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmith.config import DEFAULT_AS_OF, DEFAULT_LOAD_TIME
-from salesmith.plans import gold, reports, silver
+from salesmith.plans import analytics, gold, orders, reports, silver, versions
 from salesmith.sources.extracts import Extracts
 
 
@@ -100,3 +100,180 @@ def report_products(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_A
 def recency_months(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF,
                    load_time: dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:
     return reports.recency_months(_star(spark, folder, as_of, load_time), as_of)
+
+
+# --- analytics over the star schema -------------------------------------------
+
+def sales_monthly_trend(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF,
+                        load_time: dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:
+    return analytics.sales_monthly_trend(_star(spark, folder, as_of, load_time))
+
+
+def sales_yearly_by_product(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF,
+                            load_time: dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:
+    return analytics.sales_yearly_by_product(_star(spark, folder, as_of, load_time))
+
+
+def cumulative_monthly_sales(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF,
+                             load_time: dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:
+    return analytics.cumulative_monthly_sales(_star(spark, folder, as_of, load_time))
+
+
+def category_share(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF,
+                   load_time: dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:
+    return analytics.category_share(_star(spark, folder, as_of, load_time))
+
+
+def product_cost_bands(spark: SparkSession, folder: str,
+                       load_time: dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:
+    ex = Extracts(spark, folder)
+    products = gold.dim_products(silver.silver_products(ex.products, load_time),
+                                 silver.silver_categories(ex.categories, load_time))
+    return analytics.product_cost_bands(gold.Star(None, products, None))
+
+
+def customer_spend_segments(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF,
+                            load_time: dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:
+    return analytics.customer_spend_segments(_star(spark, folder, as_of, load_time))
+
+
+def sales_by_country(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF,
+                     load_time: dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:
+    return analytics.sales_by_country(_star(spark, folder, as_of, load_time))
+
+
+def customer_demographics_mix(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF,
+                              load_time: dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:
+    ex = Extracts(spark, folder)
+    customers = gold.dim_customers(
+        silver.silver_customers(ex.customers, load_time),
+        silver.silver_demographics(ex.demographics, as_of, load_time),
+        silver.silver_locations(ex.locations, load_time))
+    return analytics.customer_demographics_mix(gold.Star(customers, None, None), as_of)
+
+
+def rollup_category_sales(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF,
+                          load_time: dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:
+    return analytics.rollup_category_sales(_star(spark, folder, as_of, load_time))
+
+
+def top_products_per_category(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF,
+                              load_time: dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:
+    return analytics.top_products_per_category(_star(spark, folder, as_of, load_time))
+
+
+def top_customers(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF,
+                  load_time: dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:
+    return analytics.top_customers(_star(spark, folder, as_of, load_time))
+
+
+def customer_first_order_cohorts(spark: SparkSession, folder: str,
+                                 as_of: dt.date = DEFAULT_AS_OF,
+                                 load_time: dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:
+    return analytics.customer_first_order_cohorts(_star(spark, folder, as_of, load_time))
+
+
+def new_vs_returning_customers(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF,
+                               load_time: dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:
+    return analytics.new_vs_returning_customers(_star(spark, folder, as_of, load_time))
+
+
+def customer_purchase_intervals(spark: SparkSession, folder: str,
+                                as_of: dt.date = DEFAULT_AS_OF,
+                                load_time: dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:
+    return analytics.customer_purchase_intervals(_star(spark, folder, as_of, load_time))
+
+
+def customer_rfm_scores(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF,
+                        load_time: dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:
+    return analytics.customer_rfm_scores(_star(spark, folder, as_of, load_time), as_of)
+
+
+def segment_migration(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF,
+                      load_time: dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:
+    return analytics.segment_migration(_star(spark, folder, as_of, load_time))
+
+
+def monthly_sales_forecast(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF,
+                           load_time: dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:
+    return analytics.monthly_sales_forecast(_star(spark, folder, as_of, load_time))
+
+
+def approx_distinct_customers_by_month(spark: SparkSession, folder: str,
+                                       as_of: dt.date = DEFAULT_AS_OF,
+                                       load_time: dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:
+    return analytics.approx_distinct_customers_by_month(_star(spark, folder, as_of, load_time))
+
+
+def sampled_category_sales(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF,
+                           load_time: dt.datetime = DEFAULT_LOAD_TIME,
+                           fraction: float = 0.1, seed: int = 42) -> DataFrame:
+    return analytics.sampled_category_sales(_star(spark, folder, as_of, load_time),
+                                            fraction, seed)
+
+
+def customer_kmeans_segments(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF,
+                             load_time: dt.datetime = DEFAULT_LOAD_TIME, k: int = 4
+                             ) -> DataFrame:
+    return analytics.customer_kmeans_segments(_star(spark, folder, as_of, load_time), as_of, k)
+
+
+# --- order lines and product versions -----------------------------------------
+
+def _lines(spark: SparkSession, folder: str, load_time: dt.datetime) -> DataFrame:
+    return silver.silver_sales(Extracts(spark, folder).sales, load_time)
+
+
+def order_fulfillment_times(spark: SparkSession, folder: str,
+                            load_time: dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:
+    return orders.order_fulfillment_times(_lines(spark, folder, load_time))
+
+
+def shipping_delay_percentiles(spark: SparkSession, folder: str,
+                               load_time: dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:
+    return orders.shipping_delay_percentiles(_lines(spark, folder, load_time))
+
+
+def basket_size_distribution(spark: SparkSession, folder: str,
+                             load_time: dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:
+    return orders.basket_size_distribution(_lines(spark, folder, load_time))
+
+
+def price_outliers(spark: SparkSession, folder: str,
+                   load_time: dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:
+    return orders.price_outliers(_lines(spark, folder, load_time))
+
+
+def approx_order_value_quantiles(spark: SparkSession, folder: str,
+                                 load_time: dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:
+    return orders.approx_order_value_quantiles(_lines(spark, folder, load_time))
+
+
+def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
+    return orders.approx_top_products(Extracts(spark, folder).sales)
+
+
+def product_pairs_bought_together(spark: SparkSession, folder: str, min_orders: int = 10,
+                                  load_time: dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:
+    return orders.product_pairs_bought_together(_lines(spark, folder, load_time), min_orders)
+
+
+def frequent_itemsets(spark: SparkSession, folder: str, min_support: float = 0.005,
+                      load_time: dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:
+    return orders.frequent_itemsets(_lines(spark, folder, load_time), min_support)
+
+
+def product_version_at_sale(spark: SparkSession, folder: str,
+                            load_time: dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:
+    ex = Extracts(spark, folder)
+    return versions.product_version_at_sale(silver.silver_sales(ex.sales, load_time),
+                                            silver.silver_products(ex.products, load_time))
+
+
+def product_margin(spark: SparkSession, folder: str,
+                   load_time: dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:
+    return versions.product_margin(product_version_at_sale(spark, folder, load_time))
+
+
+def price_change_history(spark: SparkSession, folder: str) -> DataFrame:
+    return versions.price_change_history(Extracts(spark, folder).products)

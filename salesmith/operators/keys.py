@@ -34,14 +34,19 @@ class Numbered:
     rows: int
 
 
-def _partition_positions(sorted_df: DataFrame) -> tuple[DataFrame, DataFrame, int]:
-    """Attach (partition, position-in-partition) and the per-partition offsets."""
+def _partition_positions(sorted_df: DataFrame, weight: str | None = None
+                         ) -> tuple[DataFrame, DataFrame, int]:
+    """Attach (partition, position-in-partition) and the per-partition offsets.
+
+    Offsets count rows, or sum ``weight`` when given, over earlier partitions.
+    """
     with_id = (sorted_df
                .withColumn("_mid", F.monotonically_increasing_id())
                .withColumn("_part", F.shiftright(F.col("_mid"), _ROW_BITS))
                .withColumn("_pos", F.col("_mid").bitwiseAND(F.lit(_ROW_MASK)))
                .drop("_mid"))
-    counts = with_id.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    size = F.sum(weight) if weight else F.count(F.lit(1))
+    counts = with_id.groupBy("_part").agg(size.cast("long").alias("_n"))
     w = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(w), F.lit(0)))
     offset_rows = offsets.collect()  # one row per partition: bounded by the partition count
@@ -91,7 +96,7 @@ def rows_before(df: DataFrame, value: str, descending: bool = False) -> tuple[Da
               .groupBy(value).agg(F.count(F.lit(1)).alias("_n")))
     order = [F.col(value).desc()] if descending else [F.col(value).asc()]
     fixed = materialize(hist.orderBy(*order))
-    with_id, offsets, total = _partition_positions(fixed)
+    with_id, offsets, total = _partition_positions(fixed, weight="_n")
     inside = Window.partitionBy("_part").orderBy("_pos").rowsBetween(
         Window.unboundedPreceding, -1)
     before = (with_id.join(F.broadcast(offsets), "_part", "left")
