@@ -12,10 +12,15 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salesmith.config import DEFAULT_AS_OF, DEFAULT_LOAD_TIME
-from salesmith.plans import analytics, gold, orders, reports, silver, versions
+from salesmith.plans import (analytics, audits, gold, incremental, orders, reports, silver,
+                             versions, warehouse)
 from salesmith.sources.extracts import Extracts
+from salesmith.sources.schemas import TABLES
+from salesmith.sources.storage import LayerStore, new_version, scratch_root
+from salesmith.streaming import sales as streaming
 
 
 def _star(spark: SparkSession, folder: str, as_of: dt.date, load_time: dt.datetime) -> gold.Star:
@@ -277,3 +282,244 @@ def product_margin(spark: SparkSession, folder: str,
 
 def price_change_history(spark: SparkSession, folder: str) -> DataFrame:
     return versions.price_change_history(Extracts(spark, folder).products)
+
+
+# --- checks and audits ------------------------------------------------------------
+
+def _silver(spark: SparkSession, folder: str, as_of: dt.date, load_time: dt.datetime
+            ) -> dict[str, DataFrame]:
+    return silver.silver_tables(Extracts(spark, folder), as_of, load_time)
+
+
+def check_bronze_schema(spark: SparkSession, folder: str) -> DataFrame:
+    ex = Extracts(spark, folder)
+    return audits.schema_report(spark, {t: ex[t] for t in TABLES})
+
+
+def check_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.check_duplicate_keys(Extracts(spark, folder).customers)
+
+
+def validate_product_extract(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.validate_product_extract(Extracts(spark, folder).products)
+
+
+def preview_validity(spark: SparkSession, folder: str, keys: list[str] | None = None
+                     ) -> DataFrame:
+    return audits.preview_validity(Extracts(spark, folder).products, keys)
+
+
+def validity_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.validity_anomalies(Extracts(spark, folder).products)
+
+
+def customer_dedup_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.customer_dedup_audit(Extracts(spark, folder).customers)
+
+
+def sales_date_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.sales_date_anomalies(Extracts(spark, folder).sales)
+
+
+def sales_amount_repairs(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.sales_amount_repairs(Extracts(spark, folder).sales)
+
+
+def code_decoding_audit(spark: SparkSession, folder: str) -> DataFrame:
+    ex = Extracts(spark, folder)
+    return audits.code_decoding_audit(ex.customers, ex.products, ex.demographics, ex.locations)
+
+
+def data_quality_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    ex = Extracts(spark, folder)
+    return audits.data_quality_scorecard({t: ex[t] for t in TABLES})
+
+
+def gender_source_conflicts(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF,
+                            load_time: dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:
+    ex = Extracts(spark, folder)
+    return audits.gender_source_conflicts(
+        silver.silver_customers(ex.customers, load_time),
+        silver.silver_demographics(ex.demographics, as_of, load_time))
+
+
+def customer_identity_crosswalk(spark: SparkSession, folder: str,
+                                as_of: dt.date = DEFAULT_AS_OF,
+                                load_time: dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:
+    ex = Extracts(spark, folder)
+    return audits.customer_identity_crosswalk(
+        silver.silver_customers(ex.customers, load_time),
+        silver.silver_demographics(ex.demographics, as_of, load_time),
+        silver.silver_locations(ex.locations, load_time))
+
+
+def bad_sales(spark: SparkSession, folder: str,
+              load_time: dt.datetime = DEFAULT_LOAD_TIME) -> tuple[DataFrame, DataFrame]:
+    """(clean raw lines, quarantined raw lines with reasons)."""
+    ex = Extracts(spark, folder)
+    return audits.split_bad_sales(ex.sales, silver.silver_customers(ex.customers, load_time),
+                                  silver.silver_products(ex.products, load_time))
+
+
+def orphan_sales_audit(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF,
+                       load_time: dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:
+    return audits.orphan_sales_audit(_star(spark, folder, as_of, load_time))
+
+
+def fact_fanout_audit(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF,
+                      load_time: dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:
+    tables = _silver(spark, folder, as_of, load_time)
+    return audits.fact_fanout_audit(gold.build_star(tables), tables["crm_sales_details"])
+
+
+def surrogate_key_check(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF,
+                        load_time: dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:
+    tables = _silver(spark, folder, as_of, load_time)
+    customers = gold.dim_customers(tables["crm_cust_info"], tables["erp_cust_az12"],
+                                   tables["erp_loc_a101"])
+    products = gold.dim_products(tables["crm_prd_info"], tables["erp_px_cat_g1v2"])
+    return audits.surrogate_key_check(gold.Star(customers, products, None))
+
+
+def products_missing_category(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF,
+                              load_time: dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:
+    tables = _silver(spark, folder, as_of, load_time)
+    return audits.products_missing_category(gold.build_star(tables), tables["erp_px_cat_g1v2"])
+
+
+def customers_without_orders(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF,
+                             load_time: dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:
+    return audits.customers_without_orders(_star(spark, folder, as_of, load_time))
+
+
+def products_without_sales(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF,
+                           load_time: dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:
+    return audits.products_without_sales(_star(spark, folder, as_of, load_time))
+
+
+def layer_reconciliation(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF,
+                         load_time: dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:
+    ex = Extracts(spark, folder)
+    tables = silver.silver_tables(ex, as_of, load_time)
+    return audits.layer_reconciliation({t: ex[t] for t in TABLES}, tables,
+                                       gold.build_star(tables))
+
+
+def report_reconciliation(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF,
+                          load_time: dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:
+    star = _star(spark, folder, as_of, load_time)
+    return audits.report_reconciliation(star, reports.report_customers(star, as_of),
+                                        reports.report_products(star))
+
+
+def duplicate_customer_candidates(spark: SparkSession, folder: str,
+                                  as_of: dt.date = DEFAULT_AS_OF,
+                                  load_time: dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:
+    ex = Extracts(spark, folder)
+    customers = gold.dim_customers(
+        silver.silver_customers(ex.customers, load_time),
+        silver.silver_demographics(ex.demographics, as_of, load_time),
+        silver.silver_locations(ex.locations, load_time))
+    return audits.duplicate_customer_candidates(gold.Star(customers, None, None))
+
+
+# --- stored layers, merges and streams ------------------------------------------------
+#
+# These jobs write tables. Their storage goes under the cluster's shared
+# checkpoint folder (spark.checkpoint.dir), in a folder keyed by the input
+# folder, unless a root is given.
+
+def _store(spark: SparkSession, folder: str, root: str | None) -> LayerStore:
+    return LayerStore(spark, root or scratch_root(spark, "warehouse", folder))
+
+
+def load_silver(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF,
+                load_time: dt.datetime = DEFAULT_LOAD_TIME, root: str | None = None
+                ) -> DataFrame:
+    return warehouse.load_silver(spark, folder, _store(spark, folder, root), as_of, load_time)
+
+
+def build_gold(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF,
+               load_time: dt.datetime = DEFAULT_LOAD_TIME, root: str | None = None
+               ) -> DataFrame:
+    store = _store(spark, folder, root)
+    warehouse.load_silver(spark, folder, store, as_of, load_time)
+    return warehouse.build_gold(spark, store)
+
+
+def refresh_warehouse(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF,
+                      load_time: dt.datetime = DEFAULT_LOAD_TIME, root: str | None = None
+                      ) -> DataFrame:
+    return warehouse.refresh_warehouse(spark, folder, _store(spark, folder, root), as_of,
+                                       load_time)
+
+
+def quarantine_bad_sales(spark: SparkSession, folder: str,
+                         load_time: dt.datetime = DEFAULT_LOAD_TIME, root: str | None = None
+                         ) -> DataFrame:
+    """Write loadable raw lines to a clean table and the rest, with reasons,
+    to a quarantine table (one publication); returns the quarantine table."""
+    store = LayerStore(spark, root or scratch_root(spark, "quarantine", folder))
+    clean, quarantined = bad_sales(spark, folder, load_time)
+    store.publish("sales_intake", {"clean": clean, "quarantine": quarantined})
+    return store.read("sales_intake", "quarantine")
+
+
+def reload_sales_months(spark: SparkSession, folder: str,
+                        months: list[dt.date | None] | None = None,
+                        load_time: dt.datetime = DEFAULT_LOAD_TIME, path: str | None = None
+                        ) -> DataFrame:
+    """Store clean lines partitioned by month, then reload ``months``
+    (default: the latest month with lines, as a routine current-month
+    reload); returns (order_month, rows) per partition."""
+    path = path or scratch_root(spark, "sales_months", folder) + "/" + new_version()
+    lines = _lines(spark, folder, load_time)
+    incremental.write_sales_months(lines, path)
+    if months is None:
+        latest = incremental.month_partitions(spark, path).agg(
+            F.max("order_month")).first()[0]
+        months = [latest]
+    incremental.write_sales_months(lines, path, months)
+    return incremental.month_partitions(spark, path)
+
+
+def _stream_dirs(spark: SparkSession, folder: str, name: str, root: str | None
+                 ) -> tuple[str, str]:
+    base = root or scratch_root(spark, "streams", folder) + "/" + name
+    return base + "/table", base + "/checkpoint"
+
+
+def sales_stream_source(folder: str) -> str:
+    """The files of the sales extract in ``folder``, as a stream source."""
+    return f"{folder.rstrip('/')}/crm_sales_details*.parquet"
+
+
+def stream_clean_sales(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    sink, checkpoint = _stream_dirs(spark, folder, "clean_sales", root)
+    streaming.start_clean_sales(spark, sales_stream_source(folder), sink,
+                                checkpoint).awaitTermination()
+    return spark.read.parquet(sink)
+
+
+def stream_dedup_sales_lines(spark: SparkSession, folder: str, root: str | None = None
+                             ) -> DataFrame:
+    sink, checkpoint = _stream_dirs(spark, folder, "dedup_lines", root)
+    streaming.start_dedup_lines(spark, sales_stream_source(folder), sink,
+                                checkpoint).awaitTermination()
+    return spark.read.parquet(sink)
+
+
+def stream_daily_sales_totals(spark: SparkSession, folder: str, root: str | None = None
+                              ) -> DataFrame:
+    sink, checkpoint = _stream_dirs(spark, folder, "daily_totals", root)
+    streaming.start_daily_totals(spark, sales_stream_source(folder), sink,
+                                 checkpoint).awaitTermination()
+    return streaming.daily_totals(spark, sink)
+
+
+def stream_customer_running_totals(spark: SparkSession, folder: str, root: str | None = None
+                                   ) -> DataFrame:
+    sink, checkpoint = _stream_dirs(spark, folder, "customer_totals", root)
+    streaming.start_customer_totals(spark, sales_stream_source(folder), sink,
+                                    checkpoint).awaitTermination()
+    return streaming.customer_totals(spark, sink)
