@@ -1,0 +1,13 @@
+-- Both reports' sales and quantity totals against the fact table's.
+WITH f AS (SELECT CAST(sum(sales_amount) AS BIGINT) AS s, CAST(sum(quantity) AS BIGINT) AS q
+           FROM $fact_sales),
+c AS (SELECT CAST(sum(total_sales) AS BIGINT) AS s, CAST(sum(total_quantity) AS BIGINT) AS q
+      FROM $report_customers),
+p AS (SELECT CAST(sum(total_sales) AS BIGINT) AS s, CAST(sum(total_quantity) AS BIGINT) AS q
+      FROM $report_products),
+r AS (
+  SELECT 'customer_sales' AS "check", f.s AS expected, c.s AS actual FROM f, c
+  UNION ALL SELECT 'customer_quantity', f.q, c.q FROM f, c
+  UNION ALL SELECT 'product_sales', f.s, p.s FROM f, p
+  UNION ALL SELECT 'product_quantity', f.q, p.q FROM f, p)
+SELECT "check", expected, actual, expected IS NOT DISTINCT FROM actual AS matches FROM r
