@@ -16,14 +16,21 @@ def parse_yyyymmdd(c: Column | str, strict: bool = False) -> Column:
     """Read an integer ``yyyymmdd`` date.
 
     NULL, zero, anything that is not exactly eight decimal digits, and
-    impossible calendar dates give NULL. With ``strict`` an impossible
-    eight-digit date raises instead.
+    impossible calendar dates give NULL. The date is taken apart with
+    integer arithmetic (no string formatting per row); the inner CASE only
+    builds a date once month and day are known to be valid. With ``strict``
+    an impossible eight-digit date raises instead.
     """
     c = _col(c)
-    text = c.cast("string")
     eight_digits = (c >= F.lit(10_000_000)) & (c <= F.lit(99_999_999))
-    parsed = F.to_date(text, "yyyyMMdd") if strict else F.try_to_date(text, "yyyyMMdd")
-    return F.when(eight_digits, parsed)
+    if strict:
+        return F.when(eight_digits, F.to_date(c.cast("string"), "yyyyMMdd"))
+    year = F.call_function("div", c, F.lit(10_000))
+    month = F.pmod(F.call_function("div", c, F.lit(100)), F.lit(100))
+    day = F.pmod(c, F.lit(100))
+    plausible = eight_digits & month.between(1, 12) & day.between(1, 31)
+    month_end = F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1))))
+    return F.when(plausible, F.when(day <= month_end, F.make_date(year, month, day)))
 
 
 def completed_months(start: Column | str, end: Column | str) -> Column:
