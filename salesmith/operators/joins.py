@@ -2,9 +2,12 @@
 
 Three plans, chosen from sizes that are known rather than guessed:
 
-* the dimension's row count is at most ``broadcast_rows``: broadcast hash
-  join, so the large side is never shuffled;
-* otherwise a shuffle join on the key. Keys that hold at least
+* the dimension's row count is known and at most ``broadcast_rows``:
+  broadcast hash join, so the large side is never shuffled;
+* the size is unknown (a derived table): a plain join, which adaptive
+  execution turns into a broadcast only when the measured shuffle output of
+  that side is small, and splits skewed partitions otherwise;
+* the dimension is known to be large: a shuffle join on the key. Keys that hold at least
   ``hot_share`` of the large side's rows are found with one aggregation
   (there can be at most ``1 / hot_share`` of them, so the list has a proven
   bound) and salted: their large-side rows spread over ``salt_buckets``
@@ -19,6 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesmith.config import materialize
+
 # A dimension of at most this many rows is broadcast (about a few hundred MB
 # of narrow rows); beyond it the join shuffles.
 BROADCAST_ROWS = 2_000_000
@@ -29,14 +34,17 @@ SALT_BUCKETS = 32
 def hot_keys(df: DataFrame, key: str, min_share: float = HOT_SHARE) -> list:
     """Non-NULL key values holding at least ``min_share`` of the rows.
 
-    At most ``1 / min_share`` values can qualify, so collecting them is bounded.
+    One pass: per-key counts (partially aggregated) are checkpointed, then
+    the total and the hot keys are read from them. At most ``1 / min_share``
+    values can qualify, so collecting them is bounded.
     """
-    counted = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    total = df.count()
+    counted = materialize(df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")))
+    total = counted.agg(F.sum("_n")).first()[0] or 0
     if total == 0:
         return []
     threshold = max(1, int(min_share * total))
-    rows = counted.where(F.col("_n") >= threshold).select(key).collect()
+    rows = (counted.where(F.col(key).isNotNull() & (F.col("_n") >= threshold))
+            .select(key).collect())
     return [r[0] for r in rows]
 
 
@@ -46,13 +54,13 @@ def lookup(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
            salt_buckets: int = SALT_BUCKETS) -> DataFrame:
     """Join ``right`` (the dimension) onto ``left`` by one equality key.
 
-    ``right_rows`` is the dimension's row count when the caller knows it;
-    otherwise it is counted. ``hot`` lists hot key values of ``left`` for
-    the shuffle plan; when omitted they are measured.
+    ``right_rows`` is the dimension's row count when the caller knows it.
+    ``hot`` lists hot key values of ``left`` for the shuffle plan; when
+    omitted they are measured.
     """
     cond = F.col("_l." + left_key) == F.col("_r." + right_key)
     if right_rows is None:
-        right_rows = right.count()
+        return left.alias("_l").join(right.alias("_r"), cond, how).select(_output(left, right))
     if right_rows <= broadcast_rows:
         return left.alias("_l").join(F.broadcast(right.alias("_r")), cond, how).select(
             _output(left, right))

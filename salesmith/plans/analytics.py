@@ -297,10 +297,13 @@ def segment_migration(star: Star) -> DataFrame:
     customer's handful of years.
     """
     dated = star.fact.where(F.col("customer_key").isNotNull() & F.col("order_date").isNotNull())
-    yearly = (dated.groupBy("customer_key", F.year("order_date").alias("year"))
-              .agg(F.sum("sales_amount").cast("long").alias("y_sales"),
-                   F.min("order_date").alias("y_first"),
-                   F.max("order_date").alias("y_last")))
+    # One row per (customer, year), checkpointed: the last year and the
+    # migration both read it, and the fact is scanned once.
+    yearly = materialize(
+        dated.groupBy("customer_key", F.year("order_date").alias("year"))
+        .agg(F.sum("sales_amount").cast("long").alias("y_sales"),
+             F.min("order_date").alias("y_first"),
+             F.max("order_date").alias("y_last")))
     last_year = yearly.agg(F.max("year")).first()[0]
     if last_year is None:
         return star.fact.sparkSession.createDataFrame(
@@ -336,17 +339,21 @@ def monthly_sales_forecast(star: Star, horizon: int = 3) -> DataFrame:
     add zero), so it is one aggregation; the sums over t are closed forms.
     """
     dated = _with_product(star, ["category"]).where(F.col("order_date").isNotNull())
-    bounds = dated.agg(F.min("order_date"), F.max("order_date")).first()
+    # One row per (category, month), checkpointed: the month range and the
+    # fit both read it, and the fact is scanned once.
+    monthly = materialize(
+        dated.groupBy("category", dates.month_start("order_date").alias("month"))
+        .agg(F.sum(F.coalesce(F.col("sales_amount"), F.lit(0))).cast("long").alias("y")))
+    bounds = monthly.agg(F.min("month"), F.max("month")).first()
     if bounds[0] is None:
         return star.fact.sparkSession.createDataFrame(
             [], "category string, forecast_month date, forecast double")
-    start = dt.date(bounds[0].year, bounds[0].month, 1)
+    start = bounds[0]
     m = (bounds[1].year - start.year) * 12 + bounds[1].month - start.month + 1
-    t = (12 * (F.year("order_date") - start.year) + F.month("order_date") - start.month)
-    sums = (dated.groupBy("category")
-            .agg(F.sum(F.coalesce(F.col("sales_amount"), F.lit(0))).cast("double").alias("sy"),
-                 F.sum(t * F.coalesce(F.col("sales_amount"), F.lit(0))).cast("double")
-                  .alias("sty")))
+    t = (12 * (F.year("month") - start.year) + F.month("month") - start.month)
+    sums = (monthly.groupBy("category")
+            .agg(F.sum("y").cast("double").alias("sy"),
+                 F.sum(t * F.col("y")).cast("double").alias("sty")))
     st = m * (m - 1) / 2.0
     stt = (m - 1) * m * (2 * m - 1) / 6.0
     denom = m * stt - st * st

@@ -52,7 +52,9 @@ def current_product_rows(products: DataFrame, categories: DataFrame) -> DataFram
     """Open product versions with their category (a repeated category id multiplies rows)."""
     current = products.where(F.col("prd_end_dt").isNull())
     cats = categories.select("id", "cat", "subcat", "maintenance")
-    joined = lookup(current, cats, "cat_id", "id")
+    # The category extract is a short reference list; counting it is cheap
+    # and proves it small enough to broadcast.
+    joined = lookup(current, cats, "cat_id", "id", right_rows=cats.count())
     return joined.select(
         F.col("prd_id").alias("product_id"),
         F.col("prd_key").alias("product_number"),

@@ -162,7 +162,9 @@ def test_salted_lookup_equals_plain_join(spark):
 
     plain = rows(lookup(fact, dim, "k", "dk"))
     salted = rows(lookup(fact, dim, "k", "dk", right_rows=4, broadcast_rows=0, hot=[1, 3]))
-    measured = rows(lookup(fact, dim, "k", "dk", broadcast_rows=0))
+    measured = rows(lookup(fact, dim, "k", "dk", right_rows=4, broadcast_rows=0))
+    unknown = rows(lookup(fact, dim, "k", "dk"))
+    assert unknown == plain
     assert plain == salted == measured
     assert len(plain) == 2000 + sum(1 for r in plain if r[0] == 3) // 2
 
