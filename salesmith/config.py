@@ -35,6 +35,9 @@ def build_session(app_name: str = "salesmith", master: str | None = None,
         builder = builder.config(key, value)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    # Checkpoint files of DataFrames that are no longer referenced are removed
+    # by Spark itself.
+    builder = builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     spark = builder.getOrCreate()
     apply_settings(spark)
     return spark

@@ -383,12 +383,14 @@ def sampled_category_sales(star: Star, fraction: float = 0.1, seed: int = 42) ->
     """Estimate sales per category from a stratified random sample of lines.
 
     Each category (stratum) is sampled at ``fraction``; estimates scale the
-    sample back up. The draw is a function of the seed and the input, so a
-    retried task draws the same lines.
+    sample back up. The draw is a hash of the seed and the line's values, so
+    it does not depend on partitioning or task order: a task recomputed
+    after a lost executor draws exactly the same lines.
     """
     lines = _with_product(star, ["category"])
-    draw = F.rand(seed)
-    sample = lines.where(draw < F.lit(fraction))
+    scale = 1_000_000
+    draw = F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in lines.columns]), F.lit(scale))
+    sample = lines.where(draw < F.lit(int(round(fraction * scale))))
     per = (sample.groupBy("category")
            .agg(F.count(F.lit(1)).alias("sampled_lines"),
                 F.sum("sales_amount").cast("long").alias("sampled_sales")))
