@@ -200,3 +200,29 @@ def test_csv_ingest_handles_extract_quirks(spark, scratch):
         handle.write(text + "\r\nnot-a-number,K,N,1,R,2003-07-01,\r\n")
     with pytest.raises(Exception):
         warehouse.ingest_csv(spark, scratch + "/bad.csv", "crm_prd_info").collect()
+
+
+def test_catalog_layers_tables_and_views(spark, scratch):
+    from salesmith.sources import catalog
+
+    prefix = "salesmith_test"
+    names = catalog.create_layers(spark, prefix, drop=True)
+    assert names == [f"{prefix}_bronze", f"{prefix}_silver", f"{prefix}_gold"]
+    catalog.create_bronze_tables(spark, prefix, scratch)
+    silver_tables = catalog.create_silver_tables(spark, prefix, scratch)
+    assert len(silver_tables) == 6
+    folder = data_dir("sf0.001")
+    raw = Extracts(spark, folder)
+    catalog.full_refresh(raw.locations, f"{prefix}_bronze.erp_loc_a101")
+    bronze = catalog.scan_table(spark, f"{prefix}_bronze.erp_loc_a101")
+    clean = silver.silver_locations(bronze, DEFAULT_LOAD_TIME)
+    catalog.full_refresh(clean, f"{prefix}_silver.erp_loc_a101")
+    catalog.full_refresh(clean, f"{prefix}_silver.erp_loc_a101")
+    stored = catalog.scan_table(spark, f"{prefix}_silver.erp_loc_a101")
+    assert bag(stored) == bag(clean)
+    stamped = catalog.stamp_load_time(raw.categories, DEFAULT_LOAD_TIME)
+    assert bag(stamped) == bag(silver.silver_categories(raw.categories, DEFAULT_LOAD_TIME))
+    catalog.publish_view(jobs.dim_products(spark, folder), "dim_products")
+    assert spark.sql("SELECT count(*) FROM dim_products").first()[0] == \
+        jobs.dim_products(spark, folder).count()
+    catalog.create_layers(spark, prefix, drop=True)
