@@ -15,6 +15,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from salesmith.config import checkpoint_dir
 from salesmith.functions import dates
@@ -185,7 +186,9 @@ def write_sales_months(lines: DataFrame, path: str, months: Sequence[dt.date | N
 
 def read_sales_months(spark: SparkSession, path: str) -> DataFrame:
     """The month-partitioned sales table with ``order_month`` as a date."""
-    schema = SILVER_SCHEMAS["crm_sales_details"].add("order_month", "date")
+    fields = SILVER_SCHEMAS["crm_sales_details"].fields + [
+        T.StructField("order_month", T.DateType(), True)]
+    schema = T.StructType(fields)
     return spark.read.schema(schema).parquet(path)
 
 
