@@ -26,19 +26,37 @@ def read_typed_extract(spark: SparkSession, folder: str, table: str) -> DataFram
     return spark.read.schema(BRONZE_SCHEMAS[table]).parquet(extract_path(folder, table))
 
 
+# The order lines drive every heavy job. When they arrive in fewer file
+# splits than the session has cores (a few large row groups), the scan is
+# spread round-robin so the first stage uses every core; a cluster reading
+# many files never triggers this.
+SPREAD_TABLES = frozenset({"crm_sales_details"})
+
+
+def spread(df: DataFrame, min_partitions: int) -> DataFrame:
+    """``df`` with at least ``min_partitions`` partitions (round-robin when short)."""
+    if df.rdd.getNumPartitions() < min_partitions:
+        return df.repartition(min_partitions)
+    return df
+
+
 class Extracts:
     """The six raw extracts of one folder, each read once per job."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, min_partitions: int | None = None):
         self.spark = spark
         self.folder = folder
+        self.min_partitions = min_partitions or spark.sparkContext.defaultParallelism
         self._frames: dict[str, DataFrame] = {}
 
     def __getitem__(self, table: str) -> DataFrame:
         if table not in TABLES:
             raise KeyError(f"unknown extract {table!r}")
         if table not in self._frames:
-            self._frames[table] = read_extract(self.spark, self.folder, table)
+            df = read_extract(self.spark, self.folder, table)
+            if table in SPREAD_TABLES:
+                df = spread(df, self.min_partitions)
+            self._frames[table] = df
         return self._frames[table]
 
     @property
