@@ -124,6 +124,11 @@ def cumulative_monthly_sales(spark: SparkSession, folder: str, as_of: dt.date =
     return analytics.cumulative_monthly_sales(_star(spark, folder, as_of, load_time))
 
 
+def category_monthly_growth(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF,
+                            load_time: dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:
+    return analytics.category_monthly_growth(_star(spark, folder, as_of, load_time))
+
+
 def category_share(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF,
                    load_time: dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:
     return analytics.category_share(_star(spark, folder, as_of, load_time))
@@ -317,6 +322,10 @@ def customer_dedup_audit(spark: SparkSession, folder: str) -> DataFrame:
     return audits.customer_dedup_audit(Extracts(spark, folder).customers)
 
 
+def orders_with_mixed_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.orders_with_mixed_customers(Extracts(spark, folder).sales)
+
+
 def sales_date_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     return audits.sales_date_anomalies(Extracts(spark, folder).sales)
 

@@ -58,6 +58,27 @@ def sales_yearly_by_product(star: Star) -> DataFrame:
                      .when(diff_py == 0, "No Change").alias("py_change")))
 
 
+def category_monthly_growth(star: Star) -> DataFrame:
+    """Per category and order month: sales against the previous calendar month.
+
+    ``prev_sales`` is NULL when the category had no dated line in the
+    previous calendar month; ``growth_pct`` is NULL when there is nothing to
+    compare with (no previous month, or previous sales NULL or 0).
+    """
+    dated = _with_product(star, ["category"]).where(F.col("order_date").isNotNull())
+    monthly = (dated.groupBy("category", dates.month_start("order_date").alias("order_month"))
+               .agg(F.sum("sales_amount").cast("long").alias("sales")))
+    prev = monthly.select(F.col("category").alias("_cat"),
+                          F.add_months("order_month", 1).alias("_month"),
+                          F.col("sales").alias("prev_sales"))
+    joined = monthly.join(prev, F.col("category").eqNullSafe(F.col("_cat"))
+                          & (F.col("order_month") == F.col("_month")), "left")
+    growth = F.when(F.col("prev_sales") != 0,
+                    (F.col("sales") - F.col("prev_sales")) * F.lit(100.0) / F.col("prev_sales"))
+    return joined.select("category", "order_month", "sales", "prev_sales",
+                         growth.alias("growth_pct"))
+
+
 def cumulative_monthly_sales(star: Star) -> DataFrame:
     """Running sales total and moving average price by month.
 

@@ -511,3 +511,20 @@ def duplicate_customer_candidates(star: Star) -> DataFrame:
                     F.col("a.first_name").alias("first_name"),
                     F.col("a.last_name").alias("last_name"))
             .distinct())
+
+
+def orders_with_mixed_customers(raw: DataFrame) -> DataFrame:
+    """Order numbers whose lines name more than one customer id.
+
+    An order belongs to one customer; several ids on one order number point
+    to a re-used number or a mis-keyed line. Per such order: its lines, the
+    distinct customer ids (sorted), and the lines without an id.
+    """
+    per = (raw.where(F.col("sls_ord_nm").isNotNull()).groupBy("sls_ord_nm")
+           .agg(F.count(F.lit(1)).alias("lines"),
+                F.countDistinct("sls_cust_id").alias("customers"),
+                F.array_sort(F.collect_set("sls_cust_id")).alias("customer_ids"),
+                F.count(F.when(F.col("sls_cust_id").isNull(), 1)).alias("lines_without_customer")))
+    return per.where(F.col("customers") > 1).select(
+        F.col("sls_ord_nm").alias("order_number"), "lines", "customers", "customer_ids",
+        "lines_without_customer")
