@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from salesmith.functions import amounts, codes, dates, segments
 from salesmith.operators.distribution import nearest_rank_percentiles
 from salesmith.operators.joins import lookup
-from salesmith.operators.keys import number_rows, rows_before
+from salesmith.operators.keys import number_rows, rank_asc, rank_desc, rows_before
 from salesmith.operators.ordering import asc_last
 from salesmith.plans import silver
 
@@ -181,3 +181,17 @@ def test_nearest_rank_percentiles(spark):
         p50 = min(d for d in vals if 2 * sum(1 for x in vals if x <= d) >= n)
         p90 = min(d for d in vals if 10 * sum(1 for x in vals if x <= d) >= 9 * n)
         assert (got[g].rows, got[g].p50, got[g].p90) == (n, p50, p90)
+
+
+def test_ranks_count_strictly_better_rows(spark):
+    values = [5, 3, 5, None, 9, 3, 3]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v int")
+    desc = {r.i: r.rank for r in rank_desc(df, "v").collect()}
+    asc = {r.i: r.rank for r in rank_asc(df, "v").collect()}
+    present = [v for v in values if v is not None]
+    for i, v in enumerate(values):
+        if v is None:
+            assert desc[i] is None and asc[i] is None
+        else:
+            assert desc[i] == 1 + sum(1 for x in present if x > v)
+            assert asc[i] == 1 + sum(1 for x in present if x < v)
