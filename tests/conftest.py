@@ -15,8 +15,6 @@ import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-from salesmith.config import apply_settings  # noqa: E402
-
 
 def data_dir(name: str) -> str:
     root = os.environ["TEST_DATA_DIR"]
@@ -27,6 +25,8 @@ def data_dir(name: str) -> str:
 def spark():
     from pyspark.sql import SparkSession
 
+    from salesmith.config import apply_settings
+
     session = (SparkSession.builder.master("local[*]")
                .appName("salesmith-tests")
                .config("spark.sql.shuffle.partitions", "8")
