@@ -432,7 +432,9 @@ def customer_kmeans_segments(star: Star, as_of: dt.date, k: int = 4, seed: int =
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import StandardScaler, VectorAssembler
 
-    measures = customer_rfm_measures(star, as_of)
+    # Checkpointed once: scaling, training, assignment and the final join all
+    # read the per-customer measures.
+    measures = materialize(customer_rfm_measures(star, as_of))
     complete = measures.where(F.col("recency_days").isNotNull()
                               & F.col("monetary").isNotNull())
     features = complete.select(
