@@ -2,8 +2,10 @@
 
 Three plans, chosen from sizes that are known rather than guessed:
 
-* the dimension's row count is known and at most ``broadcast_rows``:
-  broadcast hash join, so the large side is never shuffled;
+* the dimension's row count is known and rows times a per-row upper bound
+  (from the schema: fixed widths, and text capped at 50 characters of up to
+  four UTF-8 bytes) is at most ``broadcast_bytes``: broadcast hash join, so
+  the large side is never shuffled;
 * the size is unknown (a derived table): a plain join, which adaptive
   execution turns into a broadcast only when the measured shuffle output of
   that side is small, and splits skewed partitions otherwise;
@@ -21,14 +23,29 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from salesmith.config import materialize
 
-# A dimension of at most this many rows is broadcast (about a few hundred MB
-# of narrow rows); beyond it the join shuffles.
-BROADCAST_ROWS = 2_000_000
+# A dimension whose proven size is at most this is broadcast; beyond it the
+# join shuffles.
+BROADCAST_BYTES = 256 * 1024 * 1024
 HOT_SHARE = 0.01
 SALT_BUCKETS = 32
+# Upper bound of one text value: the source systems cap text at 50
+# characters, each at most 4 bytes in UTF-8.
+TEXT_BYTES = 50 * 4
+FIXED_BYTES = {"boolean": 1, "tinyint": 1, "smallint": 2, "int": 4, "date": 4, "float": 4,
+               "bigint": 8, "double": 8, "timestamp": 8, "timestamp_ntz": 8}
+
+
+def row_bytes_bound(schema: T.StructType) -> int:
+    """An upper bound of one row's size; unbounded types count as text."""
+    total = 0
+    for field in schema.fields:
+        name = field.dataType.simpleString()
+        total += FIXED_BYTES.get(name, 16 if name.startswith("decimal") else TEXT_BYTES)
+    return total + 8 * len(schema.fields)
 
 
 def hot_keys(df: DataFrame, key: str, min_share: float = HOT_SHARE) -> list:
@@ -50,7 +67,7 @@ def hot_keys(df: DataFrame, key: str, min_share: float = HOT_SHARE) -> list:
 
 def lookup(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
            right_rows: int | None = None, how: str = "left",
-           broadcast_rows: int = BROADCAST_ROWS, hot: Sequence | None = None,
+           broadcast_bytes: int = BROADCAST_BYTES, hot: Sequence | None = None,
            salt_buckets: int = SALT_BUCKETS) -> DataFrame:
     """Join ``right`` (the dimension) onto ``left`` by one equality key.
 
@@ -61,7 +78,7 @@ def lookup(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
     cond = F.col("_l." + left_key) == F.col("_r." + right_key)
     if right_rows is None:
         return left.alias("_l").join(right.alias("_r"), cond, how).select(_output(left, right))
-    if right_rows <= broadcast_rows:
+    if right_rows * row_bytes_bound(right.schema) <= broadcast_bytes:
         return left.alias("_l").join(F.broadcast(right.alias("_r")), cond, how).select(
             _output(left, right))
     if hot is None:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from salesmith.functions import amounts, codes, dates, segments
 from salesmith.operators.distribution import nearest_rank_percentiles
-from salesmith.operators.joins import lookup
+from salesmith.operators.joins import lookup, row_bytes_bound
 from salesmith.operators.keys import number_rows, rank_asc, rank_desc, rows_before
 from salesmith.operators.ordering import asc_last
 from salesmith.plans import silver
@@ -161,8 +161,8 @@ def test_salted_lookup_equals_plain_join(spark):
         return sorted((tuple(r) for r in df.collect()), key=repr)
 
     plain = rows(lookup(fact, dim, "k", "dk"))
-    salted = rows(lookup(fact, dim, "k", "dk", right_rows=4, broadcast_rows=0, hot=[1, 3]))
-    measured = rows(lookup(fact, dim, "k", "dk", right_rows=4, broadcast_rows=0))
+    salted = rows(lookup(fact, dim, "k", "dk", right_rows=4, broadcast_bytes=0, hot=[1, 3]))
+    measured = rows(lookup(fact, dim, "k", "dk", right_rows=4, broadcast_bytes=0))
     unknown = rows(lookup(fact, dim, "k", "dk"))
     assert unknown == plain
     assert plain == salted == measured
@@ -195,3 +195,8 @@ def test_ranks_count_strictly_better_rows(spark):
         else:
             assert desc[i] == 1 + sum(1 for x in present if x > v)
             assert asc[i] == 1 + sum(1 for x in present if x < v)
+
+
+def test_row_size_bound_counts_text_at_its_cap(spark):
+    schema = spark.createDataFrame([], "k long, name string, d date").schema
+    assert row_bytes_bound(schema) == 8 + 200 + 4 + 3 * 8
