@@ -1,7 +1,7 @@
 -- ERP demographics: NAS prefix removed, future births dropped, gender decoded.
-SELECT CASE WHEN starts_with(cid, 'NAS') THEN substr(cid, 4) ELSE cid END AS cid,
-       CASE WHEN bdate <= DATE '$as_of' THEN bdate END AS bdate,
-       CASE WHEN upper(trim(gen, ' ')) IN ('M', 'MALE') THEN 'Male'
-            WHEN upper(trim(gen, ' ')) IN ('F', 'FEMALE') THEN 'Female' ELSE 'n/a' END AS gen,
+SELECT CASE WHEN left(cid, 3) = 'NAS' THEN right(cid, length(cid) - 3) ELSE cid END AS cid,
+       CASE WHEN bdate > DATE '$as_of' THEN NULL ELSE bdate END AS bdate,
+       coalesce(MAP {'M': 'Male', 'MALE': 'Male', 'F': 'Female', 'FEMALE': 'Female'}
+                  [upper(trim(gen, ' '))], 'n/a') AS gen,
        TIMESTAMP '$load_time' AS dwh_create_date
 FROM erp_cust_az12

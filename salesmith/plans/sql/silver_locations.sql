@@ -1,8 +1,7 @@
 -- ERP locations: separators removed from customer numbers, countries normalized case-sensitively.
-SELECT replace(cid, '-', '') AS cid,
-       CASE WHEN cntry IS NULL OR trim(cntry, ' ') = '' THEN 'n/a'
-            WHEN trim(cntry, ' ') = 'DE' THEN 'Germany'
-            WHEN trim(cntry, ' ') IN ('US', 'USA') THEN 'United States'
-            ELSE trim(cntry, ' ') END AS cntry,
+SELECT translate(cid, '-', '') AS cid,
+       CASE WHEN coalesce(trim(cntry, ' '), '') = '' THEN 'n/a'
+            ELSE coalesce(MAP {'DE': 'Germany', 'US': 'United States', 'USA': 'United States'}
+                            [trim(cntry, ' ')], trim(cntry, ' ')) END AS cntry,
        TIMESTAMP '$load_time' AS dwh_create_date
 FROM erp_loc_a101
