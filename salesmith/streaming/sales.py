@@ -9,7 +9,9 @@ storage, so a stopped query resumes exactly where it left off:
 * running totals are stateful aggregations in update mode; each micro-batch
   writes its updated rows into its own batch partition of a sink table
   (rewritten as a whole if the batch is retried), and the table's current
-  view is the latest row per key.
+  view is the latest row per key. :func:`compact_totals` publishes that
+  view as a snapshot, so reads start from the newest snapshot plus the
+  batches after it instead of the whole log.
 
 No watermark is set: late lines for old days must still count, so state is
 kept for every key (days, customer-order pairs, distinct lines), spread
@@ -24,6 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from salesmith.plans.silver import clean_sales_columns
 from salesmith.sources.schemas import BRONZE_SCHEMAS
+from salesmith.sources.storage import LayerStore
 
 RAW_COLUMNS = [f.name for f in BRONZE_SCHEMAS["crm_sales_details"].fields]
 
@@ -86,12 +89,42 @@ def _start_totals(aggregated: DataFrame, sink: str, checkpoint: str, available_n
     return writer.start()
 
 
-def latest_per_key(spark: SparkSession, sink: str, keys: list[str]) -> DataFrame:
-    """Current view of a totals sink: each key's row from its latest batch."""
+def _snapshots(spark: SparkSession, sink: str) -> LayerStore:
+    return LayerStore(spark, sink.rstrip("/") + "_snapshots")
+
+
+def _log_rows(spark: SparkSession, sink: str) -> DataFrame:
+    """The newest snapshot (if any) plus the batch rows written after it."""
     rows = spark.read.parquet(sink)
+    store = _snapshots(spark, sink)
+    version = store.current_version("totals")
+    if version is None:
+        return rows
+    snapshot = store.read("totals", "current", version)
+    upto = snapshot.agg(F.max("batch_id")).first()[0]
+    if upto is None:
+        return rows
+    return snapshot.unionByName(rows.where(F.col("batch_id") > F.lit(upto)))
+
+
+def _latest(rows: DataFrame, keys: list[str]) -> DataFrame:
     w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
-    return (rows.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1)
-            .drop("_rank", "batch_id"))
+    return rows.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
+
+
+def latest_per_key(spark: SparkSession, sink: str, keys: list[str]) -> DataFrame:
+    """Current view of a totals sink: each key's row from its latest batch."""
+    return _latest(_log_rows(spark, sink), keys).drop("batch_id")
+
+
+def compact_totals(spark: SparkSession, sink: str, keys: list[str]) -> str:
+    """Publish the current view of a totals sink as a snapshot; returns its version.
+
+    Nothing is deleted: batch partitions stay, readers just skip those the
+    snapshot covers. Safe to run while the stream writes new batches.
+    """
+    current = _latest(_log_rows(spark, sink), keys)
+    return _snapshots(spark, sink).publish("totals", {"current": current})
 
 
 def start_daily_totals(spark: SparkSession, source: str, sink: str, checkpoint: str,
@@ -105,8 +138,12 @@ def start_daily_totals(spark: SparkSession, source: str, sink: str, checkpoint:
     return _start_totals(daily, sink, checkpoint, available_now)
 
 
+DAILY_KEYS = ["order_date"]
+CUSTOMER_ORDER_KEYS = ["sls_cust_id", "sls_ord_nm"]
+
+
 def daily_totals(spark: SparkSession, sink: str) -> DataFrame:
-    return latest_per_key(spark, sink, ["order_date"]).select(
+    return latest_per_key(spark, sink, DAILY_KEYS).select(
         "order_date", "lines", "sales", "quantity")
 
 
@@ -128,7 +165,7 @@ def start_customer_totals(spark: SparkSession, source: str, sink: str, checkpoin
 
 def customer_totals(spark: SparkSession, sink: str) -> DataFrame:
     """Per customer: lines, sales, distinct orders and latest order date."""
-    current = latest_per_key(spark, sink, ["sls_cust_id", "sls_ord_nm"])
+    current = latest_per_key(spark, sink, CUSTOMER_ORDER_KEYS)
     return (current.groupBy("sls_cust_id")
             .agg(F.sum("lines").cast("long").alias("lines"),
                  F.sum("sales").cast("long").alias("sales"),

@@ -160,6 +160,8 @@ def test_streams_survive_restarts(spark, scratch):
             F.countDistinct("sls_ord_nm").alias("orders"),
             F.max("sls_order_dt").alias("last_order_date"))
         assert bag(streaming.customer_totals(spark, scratch + "/cust")) == bag(expected)
+        streaming.compact_totals(spark, scratch + "/cust", streaming.CUSTOMER_ORDER_KEYS)
+        assert bag(streaming.customer_totals(spark, scratch + "/cust")) == bag(expected)
 
 
 def test_stream_counts_late_files_once(spark, scratch):
@@ -175,9 +177,20 @@ def test_stream_counts_late_files_once(spark, scratch):
     q = streaming.start_daily_totals(spark, scratch + "/source/*", scratch + "/daily",
                                      scratch + "/ck")
     q.awaitTermination()
+    streaming.compact_totals(spark, scratch + "/daily", streaming.DAILY_KEYS)
+    after_compaction = {r.order_date: r.lines
+                        for r in streaming.daily_totals(spark, scratch + "/daily").collect()}
+    late.write.parquet(scratch + "/source/part=3")
+    q = streaming.start_daily_totals(spark, scratch + "/source/*", scratch + "/daily",
+                                     scratch + "/ck")
+    q.awaitTermination()
     got = {r.order_date: r.lines for r in streaming.daily_totals(spark, scratch + "/daily")
            .collect()}
-    lines = jobs.silver_sales(spark, folder)
+    lines = jobs.silver_sales(spark, folder).unionByName(
+        silver.silver_sales(late, DEFAULT_LOAD_TIME))
+    before = {r[0]: r[1] for r in jobs.silver_sales(spark, folder)
+              .groupBy("sls_order_dt").count().collect()}
+    assert after_compaction == before
     expected = {r[0]: r[1] for r in lines.groupBy("sls_order_dt").count().collect()}
     assert got == expected
 
