@@ -18,6 +18,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -54,14 +55,25 @@ class LayerStore:
 
     def publish(self, layer: str, tables: dict[str, DataFrame],
                 partition_by: dict[str, list[str]] | None = None) -> str:
-        """Write every table, then commit them together. Returns the version."""
+        """Write every table, then commit them together. Returns the version.
+
+        The tables are written by concurrent Spark jobs, so small tables
+        overlap with large ones; any failed write stops the publication
+        before the commit record exists.
+        """
         version = new_version()
         partition_by = partition_by or {}
-        for name, df in tables.items():
+
+        def write(item: tuple[str, DataFrame]) -> None:
+            name, df = item
             writer = df.write.mode("overwrite")
             if name in partition_by:
                 writer = writer.partitionBy(*partition_by[name])
             writer.parquet(self._table_path(layer, version, name))
+
+        with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
+            for _ in pool.map(write, tables.items()):
+                pass
         record = self.spark.createDataFrame(
             [(version, sorted(tables))], "version string, tables array<string>")
         record.coalesce(1).write.mode("errorifexists").json(self._commit_path(layer, version))
