@@ -494,7 +494,7 @@ def reload_sales_months(spark: SparkSession, folder: str,
 
 def _stream_dirs(spark: SparkSession, folder: str, name: str, root: str | None
                  ) -> tuple[str, str]:
-    base = root or scratch_root(spark, "streams", folder) + "/" + name
+    base = root or f"{scratch_root(spark, 'streams', folder)}/{name}/{new_version()}"
     return base + "/table", base + "/checkpoint"
 
 
@@ -503,32 +503,35 @@ def sales_stream_source(folder: str) -> str:
     return f"{folder.rstrip('/')}/crm_sales_details*.parquet"
 
 
+def _run_twice(start, spark: SparkSession, folder: str, sink: str, checkpoint: str) -> None:
+    """Process everything available, then restart from the checkpoint; the
+    restart must find nothing new to add."""
+    for _ in range(2):
+        start(spark, sales_stream_source(folder), sink, checkpoint).awaitTermination()
+
+
 def stream_clean_sales(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     sink, checkpoint = _stream_dirs(spark, folder, "clean_sales", root)
-    streaming.start_clean_sales(spark, sales_stream_source(folder), sink,
-                                checkpoint).awaitTermination()
+    _run_twice(streaming.start_clean_sales, spark, folder, sink, checkpoint)
     return spark.read.parquet(sink)
 
 
 def stream_dedup_sales_lines(spark: SparkSession, folder: str, root: str | None = None
                              ) -> DataFrame:
     sink, checkpoint = _stream_dirs(spark, folder, "dedup_lines", root)
-    streaming.start_dedup_lines(spark, sales_stream_source(folder), sink,
-                                checkpoint).awaitTermination()
+    _run_twice(streaming.start_dedup_lines, spark, folder, sink, checkpoint)
     return spark.read.parquet(sink)
 
 
 def stream_daily_sales_totals(spark: SparkSession, folder: str, root: str | None = None
                               ) -> DataFrame:
     sink, checkpoint = _stream_dirs(spark, folder, "daily_totals", root)
-    streaming.start_daily_totals(spark, sales_stream_source(folder), sink,
-                                 checkpoint).awaitTermination()
+    _run_twice(streaming.start_daily_totals, spark, folder, sink, checkpoint)
     return streaming.daily_totals(spark, sink)
 
 
 def stream_customer_running_totals(spark: SparkSession, folder: str, root: str | None = None
                                    ) -> DataFrame:
     sink, checkpoint = _stream_dirs(spark, folder, "customer_totals", root)
-    streaming.start_customer_totals(spark, sales_stream_source(folder), sink,
-                                    checkpoint).awaitTermination()
+    _run_twice(streaming.start_customer_totals, spark, folder, sink, checkpoint)
     return streaming.customer_totals(spark, sink)
