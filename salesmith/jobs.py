@@ -102,6 +102,13 @@ def report_products(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_A
     return reports.report_products(_star(spark, folder, as_of, load_time))
 
 
+def customer_winback_list(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF,
+                          load_time: dt.datetime = DEFAULT_LOAD_TIME, min_months: int = 6
+                          ) -> DataFrame:
+    return reports.customer_winback_list(_star(spark, folder, as_of, load_time), as_of,
+                                         min_months)
+
+
 def recency_months(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF,
                    load_time: dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:
     return reports.recency_months(_star(spark, folder, as_of, load_time), as_of)

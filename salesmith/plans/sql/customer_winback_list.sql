@@ -1,0 +1,5 @@
+-- Known customers whose last order is six or more completed months before the as-of date.
+SELECT customer_number, customer_name, customer_segment, last_order_date, recency,
+       total_orders, total_sales
+FROM $report_customers
+WHERE customer_number IS NOT NULL AND recency >= 6
