@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmith.functions import codes
-from salesmith.operators.joins import lookup
+from salesmith.operators.joins import BROADCAST_BYTES, lookup
 from salesmith.operators.keys import Numbered, number_rows
 from salesmith.operators.ordering import asc_last
 from salesmith.plans import silver
@@ -77,13 +77,19 @@ def dim_products(products: DataFrame, categories: DataFrame) -> Numbered:
     return number_rows(rows, order, "product_key")
 
 
-def fact_sales(sales: DataFrame, products: Numbered, customers: Numbered) -> DataFrame:
-    """Order lines with both surrogate keys; unmatched lines keep NULL keys."""
+def fact_sales(sales: DataFrame, products: Numbered, customers: Numbered,
+               broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Order lines with both surrogate keys; unmatched lines keep NULL keys.
+
+    Each dimension is broadcast when its proven size allows, otherwise
+    joined by a shuffle with its hot keys salted.
+    """
     prod = products.df.select("product_key", "product_number")
     cust = customers.df.select("customer_key", "customer_id")
-    with_product = lookup(sales, prod, "sls_prd_key", "product_number", right_rows=products.rows)
+    with_product = lookup(sales, prod, "sls_prd_key", "product_number", right_rows=products.rows,
+                          broadcast_bytes=broadcast_bytes)
     with_customer = lookup(with_product, cust, "sls_cust_id", "customer_id",
-                           right_rows=customers.rows)
+                           right_rows=customers.rows, broadcast_bytes=broadcast_bytes)
     return with_customer.select(
         F.col("sls_ord_nm").alias("order_number"),
         F.col("customer_key"),

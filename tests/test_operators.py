@@ -200,3 +200,31 @@ def test_ranks_count_strictly_better_rows(spark):
 def test_row_size_bound_counts_text_at_its_cap(spark):
     schema = spark.createDataFrame([], "k long, name string, d date").schema
     assert row_bytes_bound(schema) == 8 + 200 + 4 + 3 * 8
+
+
+def test_fact_through_salted_shuffle_equals_broadcast_plan(spark):
+    import contextlib
+    import io
+
+    from conftest import data_dir
+    from salesmith.operators.joins import hot_keys
+    from salesmith.plans import gold
+    from salesmith.sources.extracts import Extracts
+
+    tables = silver.silver_tables(Extracts(spark, data_dir("sf0.01")), dt.date(2025, 1, 1), LOAD)
+    customers = gold.dim_customers(tables["crm_cust_info"], tables["erp_cust_az12"],
+                                   tables["erp_loc_a101"])
+    products = gold.dim_products(tables["crm_prd_info"], tables["erp_px_cat_g1v2"])
+    lines = tables["crm_sales_details"]
+    assert hot_keys(lines, "sls_cust_id"), "the busiest customer should count as hot"
+    broadcast = gold.fact_sales(lines, products, customers)
+    salted = gold.fact_sales(lines, products, customers, broadcast_bytes=0)
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        salted.explain()
+    assert "_salt" in out.getvalue()
+
+    def rows(df):
+        return sorted((tuple(r) for r in df.collect()), key=repr)
+
+    assert rows(salted) == rows(broadcast)
