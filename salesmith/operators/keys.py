@@ -111,3 +111,39 @@ def _rank(df: DataFrame, value: str, name: str, descending: bool) -> DataFrame:
     return (df.join(before, on=value, how="left")
               .withColumn(name, (F.col("_before") + 1).cast("int"))
               .drop("_before"))
+
+
+def next_value_balanced(df: DataFrame, key: str, order: Sequence[Column], value: str,
+                        name: str) -> DataFrame:
+    """Add ``name``: ``value`` of the next row with the same ``key`` under
+    ``order``, without sending one key's rows to a single task.
+
+    Rows are range-sorted by (key, order) and checkpointed, so a key holding
+    a large share of rows spans several partitions. Inside a partition the
+    next row comes from a window over (partition, key); the last row of a
+    key in a partition takes the first row of the next non-empty partition
+    when that row has the same key. Only one row per partition reaches the
+    driver.
+    """
+    cols = df.columns
+    full_order = [F.col(key).asc_nulls_last(), *order]
+    fixed = materialize(df.orderBy(*full_order))
+    with_id = (fixed.withColumn("_mid", F.monotonically_increasing_id())
+               .withColumn("_part", F.shiftright(F.col("_mid"), _ROW_BITS))
+               .withColumn("_pos", F.col("_mid").bitwiseAND(F.lit(_ROW_MASK)))
+               .drop("_mid"))
+    firsts = sorted(with_id.where(F.col("_pos") == 0)
+                    .select("_part", F.col(key).alias("_k"), F.col(value).alias("_v"))
+                    .collect(), key=lambda r: r["_part"])
+    following = [(a["_part"], b["_k"], b["_v"]) for a, b in zip(firsts, firsts[1:])]
+    key_type = df.schema[key].dataType.simpleString()
+    value_type = df.schema[value].dataType.simpleString()
+    boundary = df.sparkSession.createDataFrame(
+        following, f"_part long, _next_key {key_type}, _next_value {value_type}")
+    w = Window.partitionBy("_part", key).orderBy("_pos")
+    inside = (with_id.withColumn("_lead", F.lead(value).over(w))
+              .withColumn("_last", F.lead("_pos").over(w).isNull()))
+    joined = inside.join(F.broadcast(boundary), "_part", "left")
+    nxt = (F.when(~F.col("_last"), F.col("_lead"))
+           .when(F.col(key).eqNullSafe(F.col("_next_key")), F.col("_next_value")))
+    return joined.select(*[F.col(c) for c in cols], nxt.alias(name))

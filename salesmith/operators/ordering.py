@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesmith.operators.keys import next_value_balanced
+
 
 def asc_last(*cols: str) -> list[Column]:
     """Ascending, NULLs last, for each column."""
@@ -58,13 +60,32 @@ def version_order(start: str, tiebreak: Sequence[str]) -> list[Column]:
     return asc_last(start, *tiebreak)
 
 
+# A key with at least this many versions is not left to one task.
+BALANCE_ROWS = 2_000_000
+
+
+def largest_group(df: DataFrame, key: str) -> int:
+    """Rows of the biggest ``key`` group (NULL keys form one group)."""
+    biggest = df.groupBy(key).count().agg(F.max("count")).first()[0]
+    return biggest or 0
+
+
 def close_validity(df: DataFrame, key: str, start: str, tiebreak: Sequence[str],
-                   name: str = "valid_to") -> DataFrame:
+                   name: str = "valid_to", balanced: bool | None = None) -> DataFrame:
     """Rebuild validity end dates: the day before the next version's start day.
 
     Versions share ``key`` (NULL keys form one group); the last version, or
-    one followed by a version with no start, stays open (NULL).
+    one followed by a version with no start, stays open (NULL). With
+    ``balanced=None`` the largest group is measured first: below
+    :data:`BALANCE_ROWS` a per-key window is used, above it the range-sorted
+    plan that splits a heavy key across tasks.
     """
-    nxt = next_in_order(df, [key], version_order(start, tiebreak), start, "_next_start")
+    order = version_order(start, tiebreak)
+    if balanced is None:
+        balanced = largest_group(df, key) >= BALANCE_ROWS
+    if balanced:
+        nxt = next_value_balanced(df, key, order, start, "_next_start")
+    else:
+        nxt = next_in_order(df, [key], order, start, "_next_start")
     return (nxt.withColumn(name, F.date_sub(F.col("_next_start").cast("date"), 1))
                .drop("_next_start"))

@@ -228,3 +228,26 @@ def test_fact_through_salted_shuffle_equals_broadcast_plan(spark):
         return sorted((tuple(r) for r in df.collect()), key=repr)
 
     assert rows(salted) == rows(broadcast)
+
+
+def test_balanced_validity_equals_per_key_window(spark):
+    from conftest import data_dir
+    from salesmith.operators.ordering import close_validity
+    from salesmith.sources.extracts import Extracts
+
+    rnd = random.Random(13)
+    ts = dt.datetime
+    # One heavy key holding most rows, NULL keys, repeated rows, missing starts.
+    rows = [(i, rnd.choice(["HEAVY"] * 8 + ["a", "b", None]), "n", rnd.choice([1, 2, None]),
+             "R", rnd.choice([None, ts(2019, 1, 1) + dt.timedelta(days=rnd.randint(0, 900))]),
+             None) for i in range(4000)]
+    rows += rows[:50]
+    schema = ("prd_id long, prd_key string, prd_nm string, prd_cost int, prd_line string, "
+              "prd_start_dt timestamp_ntz, prd_end_dt timestamp_ntz")
+    frames = [spark.createDataFrame(rows, schema).repartition(7),
+              Extracts(spark, data_dir("odd")).products]
+    for df in frames:
+        tiebreak = silver.PRODUCT_TIEBREAK
+        plain = close_validity(df, "prd_key", "prd_start_dt", tiebreak, "end", balanced=False)
+        split = close_validity(df, "prd_key", "prd_start_dt", tiebreak, "end", balanced=True)
+        assert sorted(map(repr, plain.collect())) == sorted(map(repr, split.collect()))
