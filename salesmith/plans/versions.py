@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmith.functions import codes, dates
-from salesmith.operators.ordering import asc_last, previous_in_order, version_order
+from salesmith.operators.keys import next_value_balanced
+from salesmith.operators.ordering import (BALANCE_ROWS, asc_last, desc_first, largest_group,
+                                          previous_in_order, version_order)
 from salesmith.plans import silver
 
 
@@ -80,13 +82,24 @@ def product_margin(at_sale: DataFrame) -> DataFrame:
         F.when(F.col("sales") != 0, margin * F.lit(100.0) / F.col("sales")).alias("margin_pct"))
 
 
-def price_change_history(raw_products: DataFrame) -> DataFrame:
+def price_change_history(raw_products: DataFrame, balanced: bool | None = None) -> DataFrame:
     """Cost change of each product version against the version before it,
-    versions ordered per raw key exactly as the silver load orders them."""
-    order = version_order("prd_start_dt", silver.PRODUCT_TIEBREAK)
+    versions ordered per raw key exactly as the silver load orders them.
+
+    A raw key with very many versions is split across tasks: the previous
+    version is the next one under the reversed order (see
+    :func:`salesmith.operators.ordering.close_validity`).
+    """
     cost = F.coalesce(F.col("prd_cost"), F.lit(0)).cast("int")
-    with_prev = previous_in_order(raw_products.withColumn("_cost", cost), ["prd_key"], order,
-                                  "_cost", "_prev")
+    costed = raw_products.withColumn("_cost", cost)
+    if balanced is None:
+        balanced = largest_group(raw_products, "prd_key") >= BALANCE_ROWS
+    if balanced:
+        reverse = desc_first("prd_start_dt", *silver.PRODUCT_TIEBREAK)
+        with_prev = next_value_balanced(costed, "prd_key", reverse, "_cost", "_prev")
+    else:
+        order = version_order("prd_start_dt", silver.PRODUCT_TIEBREAK)
+        with_prev = previous_in_order(costed, ["prd_key"], order, "_cost", "_prev")
     prev, current = F.col("_prev"), F.col("_cost")
     change = current - prev
     return with_prev.select(

@@ -251,3 +251,14 @@ def test_balanced_validity_equals_per_key_window(spark):
         plain = close_validity(df, "prd_key", "prd_start_dt", tiebreak, "end", balanced=False)
         split = close_validity(df, "prd_key", "prd_start_dt", tiebreak, "end", balanced=True)
         assert sorted(map(repr, plain.collect())) == sorted(map(repr, split.collect()))
+
+
+def test_balanced_cost_history_equals_per_key_window(spark):
+    from conftest import data_dir
+    from salesmith.plans.versions import price_change_history
+    from salesmith.sources.extracts import Extracts
+
+    raw = Extracts(spark, data_dir("odd")).products
+    plain = price_change_history(raw, balanced=False)
+    split = price_change_history(raw, balanced=True)
+    assert sorted(map(repr, plain.collect())) == sorted(map(repr, split.collect()))
