@@ -70,6 +70,22 @@ def largest_group(df: DataFrame, key: str) -> int:
     return biggest or 0
 
 
+_HEAVY: dict[tuple[int, str], bool] = {}
+
+
+def has_heavy_key(df: DataFrame, key: str) -> bool:
+    """Whether some ``key`` group holds :data:`BALANCE_ROWS` rows or more.
+
+    The answer is remembered per input plan for the life of the process:
+    it only picks between two plans that return identical rows, so a stale
+    answer could cost speed, never correctness.
+    """
+    entry = (df.semanticHash(), key)
+    if entry not in _HEAVY:
+        _HEAVY[entry] = largest_group(df, key) >= BALANCE_ROWS
+    return _HEAVY[entry]
+
+
 def close_validity(df: DataFrame, key: str, start: str, tiebreak: Sequence[str],
                    name: str = "valid_to", balanced: bool | None = None) -> DataFrame:
     """Rebuild validity end dates: the day before the next version's start day.
@@ -82,7 +98,7 @@ def close_validity(df: DataFrame, key: str, start: str, tiebreak: Sequence[str],
     """
     order = version_order(start, tiebreak)
     if balanced is None:
-        balanced = largest_group(df, key) >= BALANCE_ROWS
+        balanced = has_heavy_key(df, key)
     if balanced:
         nxt = next_value_balanced(df, key, order, start, "_next_start")
     else:

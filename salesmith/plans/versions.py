@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from salesmith.functions import codes, dates
 from salesmith.operators.keys import next_value_balanced
-from salesmith.operators.ordering import (BALANCE_ROWS, asc_last, desc_first, largest_group,
+from salesmith.operators.ordering import (asc_last, desc_first, has_heavy_key,
                                           previous_in_order, version_order)
 from salesmith.plans import silver
 
@@ -93,7 +93,7 @@ def price_change_history(raw_products: DataFrame, balanced: bool | None = None)
     cost = F.coalesce(F.col("prd_cost"), F.lit(0)).cast("int")
     costed = raw_products.withColumn("_cost", cost)
     if balanced is None:
-        balanced = largest_group(raw_products, "prd_key") >= BALANCE_ROWS
+        balanced = has_heavy_key(raw_products, "prd_key")
     if balanced:
         reverse = desc_first("prd_start_dt", *silver.PRODUCT_TIEBREAK)
         with_prev = next_value_balanced(costed, "prd_key", reverse, "_cost", "_prev")
