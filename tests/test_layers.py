@@ -239,3 +239,24 @@ def test_catalog_layers_tables_and_views(spark, scratch):
     assert spark.sql("SELECT count(*) FROM dim_products").first()[0] == \
         jobs.dim_products(spark, folder).count()
     catalog.create_layers(spark, prefix, drop=True)
+
+
+def test_uncommitted_version_is_never_read(spark, scratch):
+    store = LayerStore(spark, scratch)
+    first = spark.createDataFrame([(1,)], "x int")
+    version = store.publish("gold", {"t": first})
+    # A later run that wrote its table but stopped before its commit record.
+    spark.createDataFrame([(2,)], "x int").write.parquet(
+        f"{scratch}/gold/versions/99999999T999999999999-stopped/t")
+    assert store.current_version("gold") == version
+    assert [r.x for r in store.read("gold", "t").collect()] == [1]
+
+
+def test_under_split_order_lines_are_spread(spark):
+    from salesmith.sources.extracts import spread
+
+    narrow = spark.range(100).coalesce(1)
+    assert spread(narrow, 4).rdd.getNumPartitions() == 4
+    wide = spark.range(100).repartition(6)
+    assert spread(wide, 4).rdd.getNumPartitions() == 6
+    assert sorted(r.id for r in spread(narrow, 4).collect()) == list(range(100))
