@@ -46,11 +46,6 @@ def clean_sales_stream(raw: DataFrame) -> DataFrame:
     return raw.select(*clean_sales_columns(raw), stamp)
 
 
-def _run(query: StreamingQuery) -> StreamingQuery:
-    query.awaitTermination()
-    return query
-
-
 def start_clean_sales(spark: SparkSession, source: str, sink: str, checkpoint: str,
                       available_now: bool = True) -> StreamingQuery:
     """Append cleaned lines to the sink table (exactly once across restarts)."""
