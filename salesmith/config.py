@@ -26,9 +26,12 @@ SESSION_SETTINGS = {
 
 
 def build_session(app_name: str = "salesmith", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
-    """Create or reuse a session with the settings the jobs expect."""
-    builder = SparkSession.builder.appName(app_name)
+                  shuffle_partitions: int | None = None, ui: bool = False) -> SparkSession:
+    """Create or reuse a session with the settings the jobs expect.
+
+    The web UI stays off unless asked for: batch jobs need no listening port.
+    """
+    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", str(ui).lower())
     if master:
         builder = builder.master(master)
     for key, value in SESSION_SETTINGS.items():
