@@ -31,6 +31,13 @@ def _stack(df: DataFrame, keep: Sequence[str], names: Sequence[str],
     return df.selectExpr(*[f"`{k}`" for k in keep], expr)
 
 
+def _union_all(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part, allowMissingColumns=True)
+    return out
+
+
 # --- schema -------------------------------------------------------------------
 
 
@@ -263,19 +270,22 @@ def code_decoding_audit(raw_customers: DataFrame, raw_products: DataFrame,
 
 
 def data_quality_scorecard(frames: dict[str, DataFrame]) -> DataFrame:
-    """Per column of each extract: rows, NULLs, distinct values, padded and blank text."""
-    parts = []
+    """Per column of each extract: rows, NULLs, distinct values, padded and blank text.
+
+    The plain counts of all columns of a table come from one pass. Distinct
+    values are counted per column in its own branch, which reads only that
+    column and shuffles only its distinct values (partially aggregated),
+    instead of expanding every row once per column.
+    """
+    counts, distincts = [], []
     for table in TABLES:
         df = frames[table]
         aggs = [F.count(F.lit(1)).alias("_rows")]
         names, cols = [], []
-        for field in df.schema.fields:
+        for i, field in enumerate(df.schema.fields):
             c = F.col(f"`{field.name}`")
-            i = len(names)
-            is_text = field.dataType.simpleString() == "string"
-            aggs += [F.count(F.when(c.isNull(), 1)).alias(f"n{i}"),
-                     F.countDistinct(c).alias(f"d{i}")]
-            if is_text:
+            aggs.append(F.count(F.when(c.isNull(), 1)).alias(f"n{i}"))
+            if field.dataType.simpleString() == "string":
                 trimmed = F.trim(c)
                 aggs += [F.count(F.when(c != trimmed, 1)).alias(f"p{i}"),
                          F.count(F.when(trimmed == "", 1)).alias(f"b{i}")]
@@ -283,19 +293,23 @@ def data_quality_scorecard(frames: dict[str, DataFrame]) -> DataFrame:
                 aggs += [F.lit(None).cast("long").alias(f"p{i}"),
                          F.lit(None).cast("long").alias(f"b{i}")]
             names.append(field.name)
-            cols.append([f"n{i}", f"d{i}", f"p{i}", f"b{i}"])
-        wide = df.agg(*aggs)
-        stacked = _stack(wide, ["_rows"], names, cols,
-                         ["column_name", "nulls", "distinct_values", "padded", "blank"])
-        parts.append(stacked.select(
-            F.lit(table).alias("table_name"), "column_name",
-            F.col("_rows").cast("long").alias("rows"),
-            *[F.col(c).cast("long").alias(c)
-              for c in ("nulls", "distinct_values", "padded", "blank")]))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+            cols.append([f"n{i}", f"p{i}", f"b{i}"])
+            distincts.append(
+                df.select(c.alias("_v")).where(F.col("_v").isNotNull()).distinct()
+                .agg(F.count(F.lit(1)).alias("distinct_values"))
+                .select(F.lit(table).alias("_t"), F.lit(field.name).alias("_c"),
+                        "distinct_values"))
+        stacked = _stack(df.agg(*aggs), ["_rows"], names, cols,
+                         ["column_name", "nulls", "padded", "blank"])
+        counts.append(stacked.select(F.lit(table).alias("table_name"), "column_name",
+                                     F.col("_rows").cast("long").alias("rows"),
+                                     F.col("nulls").cast("long"), F.col("padded").cast("long"),
+                                     F.col("blank").cast("long")))
+    plain, distinct = _union_all(counts), _union_all(distincts)
+    joined = plain.join(distinct, (F.col("table_name") == F.col("_t"))
+                        & (F.col("column_name") == F.col("_c")), "left")
+    return joined.select("table_name", "column_name", "rows", "nulls",
+                         F.col("distinct_values").cast("long"), "padded", "blank")
 
 
 # --- silver-level checks --------------------------------------------------------------
@@ -421,13 +435,6 @@ def products_without_sales(star: Star) -> DataFrame:
             .select("product_key", "product_number", "product_name", "category", "start_date"))
 
 
-def _union_all(parts: list[DataFrame]) -> DataFrame:
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part, allowMissingColumns=True)
-    return out
-
-
 def layer_reconciliation(raw: dict[str, DataFrame], silver_tables: dict[str, DataFrame],
                          star: Star) -> DataFrame:
     """Raw against silver row counts per extract; sales totals across layers.
