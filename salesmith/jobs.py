@@ -598,7 +598,10 @@ def _run_twice(start, spark: SparkSession, folder: str, sink: str, checkpoint: s
 
 
 def stream_clean_sales(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Stream the sales files through the silver cleaning into a sink table; a restart adds nothing."""
+    """Stream the sales files through the silver cleaning into a sink table.
+
+    A restart from the checkpoint adds nothing.
+    """
     sink, checkpoint = _stream_dirs(spark, folder, "clean_sales", root)
     _run_twice(streaming.start_clean_sales, spark, folder, sink, checkpoint)
     return spark.read.parquet(sink)
