@@ -120,3 +120,13 @@ def test_kmeans_assigns_every_measured_customer(spark):
     assert measured and all(r.cluster is not None and 0 <= r.cluster < 4 for r in measured)
     assert len({r.cluster for r in measured}) == 4
     assert len(rows) == len({r.customer_key for r in rows})
+
+
+def test_top_products_keeps_a_share_of_exactly_one_percent(spark):
+    from salesmith.plans.orders import approx_top_products
+
+    # 300 lines: product A holds exactly 3 (1%), product B 2, the rest spread thinly.
+    keys = ["A"] * 3 + ["B"] * 2 + [f"P{i}" for i in range(295)]
+    raw = spark.createDataFrame([(k,) for k in keys], "sls_prd_key string")
+    got = {r.product_number: r.est_lines for r in approx_top_products(raw).collect()}
+    assert got == {"A": 3}
