@@ -61,12 +61,12 @@ def test_approx_top_products(spark, folder):
         "GROUP BY 1").fetchall())
     total = sum(counts.values())
     for key, n in counts.items():
-        if n >= 0.01 * total:
+        if n * 100 >= total:
             assert key in got
-        if n < 0.009 * total:
+        if n * 1000 < 9 * total:
             assert key not in got
     for key, est in got.items():
-        assert abs(est - counts[key]) <= 0.001 * total
+        assert abs(est - counts[key]) * 1000 <= total
 
 
 def _baskets(folder):
