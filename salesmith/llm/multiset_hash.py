@@ -73,8 +73,10 @@ def add_fingerprint(documents: DataFrame, text: str = "text",
     counted = counter.transform(documents.withColumn("_pairs", pairs))
     counts = F.transform(vector_to_array("_counts"),
                          lambda c: c.cast("long").bitwiseAND(F.lit(_COUNT_MASK)))
-    return (counted.withColumn(name, F.concat(F.array(*_paragraph_sums(paragraphs)), counts))
-            .drop("_pairs", "_counts"))
+    whole = F.concat(F.array(*_paragraph_sums(paragraphs)), counts)
+    # A generated column is computed once, however often later expressions use it.
+    return (counted.select(*[c for c in documents.columns if c != name],
+                           F.explode(F.array(whole)).alias(name)))
 
 
 def _masked(total: Column, at: Column) -> Column:
@@ -108,13 +110,21 @@ def likeness(one: Column, other: Column) -> Column:
     """
     def deviations(fingerprint: Column) -> Column:
         counts = F.slice(fingerprint, EXACT + 1, WIDTH)
-        mean = F.aggregate(counts, F.lit(0).cast("long"), lambda a, x: a + x) / WIDTH
-        return F.transform(counts, lambda x: x - mean)
+        total = F.aggregate(counts, F.lit(0).cast("long"), lambda a, x: a + x)
+        return F.flatten(F.transform(F.array(total / WIDTH), lambda mean: F.transform(
+            counts, lambda x: x - mean)))
 
     def product(a: Column, b: Column) -> Column:
         return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda s, x: s + x)
 
-    a, b = deviations(one), deviations(other)
-    size = F.sqrt(product(a, a) * product(b, b))
-    alike = F.when(size > 0, product(a, b) / size).otherwise(0.0)
-    return F.when(one == other, 1.0).otherwise(F.greatest(F.lit(0.0), F.least(F.lit(1.0), alike)))
+    def correlation(sums: Column) -> Column:
+        size = F.sqrt(sums["aa"] * sums["bb"])
+        alike = F.when(size > 0, sums["ab"] / size).otherwise(0.0)
+        return F.greatest(F.lit(0.0), F.least(F.lit(1.0), alike))
+
+    # Each step is a lambda's argument, so that it is computed once.
+    both = F.array(F.struct(deviations(one).alias("a"), deviations(other).alias("b")))
+    sums = F.transform(both, lambda p: F.struct(
+        product(p["a"], p["a"]).alias("aa"), product(p["b"], p["b"]).alias("bb"),
+        product(p["a"], p["b"]).alias("ab")))
+    return F.when(one == other, 1.0).otherwise(F.get(F.transform(sums, correlation), F.lit(0)))
