@@ -40,12 +40,6 @@ GROUPS = 64
 MAX_WORDS = 500_000
 
 
-@lru_cache(maxsize=1)
-def _tokenizer(path: str) -> Tokenizer:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core
-    return Tokenizer.from_file(path)
-
-
 class _Encoder:
     """Token ids of texts, as little-endian unsigned 32-bit numbers.
 
@@ -54,23 +48,29 @@ class _Encoder:
     """
 
     def __init__(self, path: str):
-        self.tokenizer = _tokenizer(path)
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core
+        self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str | None], end_id: int) -> Iterator[bytes]:
         end = np.uint32(end_id).tobytes()
-        for text in texts:
-            chunks = (text or "").replace("\n", " ").split(" ")
-            if len(self.known) > MAX_WORDS:
-                self.known.clear()
-            missing = list(set(chunks) - self.known.keys())
-            if missing:
-                encoded = self.tokenizer.encode_batch_fast(missing, add_special_tokens=False)
-                self.known.update((chunk, np.asarray(e.ids, np.uint32).tobytes())
-                                  for chunk, e in zip(missing, encoded))
+        parts = [(text or "").replace("\n", " ").split(" ") for text in texts]
+        if len(self.known) > MAX_WORDS:
+            self.known.clear()
+        missing = [chunk for chunk in set().union(*parts) if chunk not in self.known]
+        encoded = self.tokenizer.encode_batch_fast(missing, add_special_tokens=False)
+        self.known.update((chunk, np.asarray(e.ids, np.uint32).tobytes())
+                          for chunk, e in zip(missing, encoded))
+        for chunks in parts:
             yield b"".join([*map(self.known.__getitem__, chunks), end])
 
 
+@lru_cache(maxsize=1)
+def _encoder(path: str) -> _Encoder:
+    """One encoder for all tasks of a worker process, with the words it knows."""
+    return _Encoder(path)
+
+
 def token_pieces(documents: DataFrame, tokenizer_path: str, key: str = "doc_id",
                  text: str = "text", window: int = WINDOW, end_id: int = END_ID) -> DataFrame:
     """Tokenise documents and cut them into pieces of at most ``window`` tokens.
@@ -82,7 +82,7 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, key: str = "doc_id",
     """
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = _Encoder(tokenizer_path)
+        encoder = _encoder(tokenizer_path)
         for batch in batches:
             for at in range(0, len(batch), 256):
                 part = batch.iloc[at:at + 256]
