@@ -18,6 +18,7 @@ among the pieces of their length.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -40,6 +41,11 @@ GROUPS = 64
 MAX_WORDS = 500_000
 
 
+# A comma or full stop after a word is a token of its own; apart from its word,
+# it makes no further chunk to encode.
+_LAST_MARK = re.compile(r"([a-z])([.,])(?=[ \n]|\Z)")
+
+
 class _Encoder:
     """Token ids of texts, as little-endian unsigned 32-bit numbers.
 
@@ -54,7 +60,7 @@ class _Encoder:
 
     def encode(self, texts: list[str | None], end_id: int) -> Iterator[bytes]:
         end = np.uint32(end_id).tobytes()
-        parts = [(text or "").replace("\n", " ").split(" ") for text in texts]
+        parts = [_LAST_MARK.sub(r"\1 \2", text or "").replace("\n", " ").split(" ") for text in texts]
         if len(self.known) > MAX_WORDS:
             self.known.clear()
         missing = [chunk for chunk in set().union(*parts) if chunk not in self.known]
