@@ -31,13 +31,18 @@ from salesmith.sources.storage import LayerStore
 RAW_COLUMNS = [f.name for f in BRONZE_SCHEMAS["crm_sales_details"].fields]
 
 
-def read_sales_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None
-                      ) -> DataFrame:
+# A micro-batch reads at most so many files, also when a backlog has built up.
+MAX_FILES = 1000
+# State is kept for every line or order, so it lives on the executors' disks.
+STATE_STORE = ("spark.sql.streaming.stateStore.providerClass",
+               "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+
+
+def read_sales_stream(spark: SparkSession, source: str, max_files: int = MAX_FILES) -> DataFrame:
     """Raw order lines arriving as Parquet files under ``source`` (a folder or glob)."""
-    reader = spark.readStream.schema(BRONZE_SCHEMAS["crm_sales_details"])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source)
+    spark.conf.set(*STATE_STORE)
+    return (spark.readStream.schema(BRONZE_SCHEMAS["crm_sales_details"])
+            .option("maxFilesPerTrigger", max_files).parquet(source))
 
 
 def clean_sales_stream(raw: DataFrame) -> DataFrame:
@@ -47,9 +52,10 @@ def clean_sales_stream(raw: DataFrame) -> DataFrame:
 
 
 def start_clean_sales(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                      available_now: bool = True) -> StreamingQuery:
+                      available_now: bool = True,
+                      max_files: int = MAX_FILES) -> StreamingQuery:
     """Append cleaned lines to the sink table (exactly once across restarts)."""
-    stream = clean_sales_stream(read_sales_stream(spark, source))
+    stream = clean_sales_stream(read_sales_stream(spark, source, max_files))
     writer = (stream.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -57,10 +63,11 @@ def start_clean_sales(spark: SparkSession, source: str, sink: str, checkpoint: s
 
 
 def start_dedup_lines(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                      available_now: bool = True) -> StreamingQuery:
+                      available_now: bool = True,
+                      max_files: int = MAX_FILES) -> StreamingQuery:
     """Append the first copy of every distinct raw line (all nine columns
     equal, NULLs equal) to the sink table."""
-    stream = read_sales_stream(spark, source).dropDuplicates(RAW_COLUMNS)
+    stream = read_sales_stream(spark, source, max_files).dropDuplicates(RAW_COLUMNS)
     writer = (stream.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -123,9 +130,10 @@ def compact_totals(spark: SparkSession, sink: str, keys: list[str]) -> str:
 
 
 def start_daily_totals(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                       available_now: bool = True) -> StreamingQuery:
+                       available_now: bool = True,
+                      max_files: int = MAX_FILES) -> StreamingQuery:
     """Keep per-day line counts, sales and units, late lines included."""
-    lines = clean_sales_stream(read_sales_stream(spark, source))
+    lines = clean_sales_stream(read_sales_stream(spark, source, max_files))
     daily = (lines.groupBy(F.col("sls_order_dt").alias("order_date"))
              .agg(F.count(F.lit(1)).alias("lines"),
                   F.sum("sls_sales").cast("long").alias("sales"),
@@ -143,14 +151,15 @@ def daily_totals(spark: SparkSession, sink: str) -> DataFrame:
 
 
 def start_customer_totals(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                          available_now: bool = True) -> StreamingQuery:
+                          available_now: bool = True,
+                      max_files: int = MAX_FILES) -> StreamingQuery:
     """Keep running totals per (customer, order).
 
     State is kept at the (customer, order) grain so that distinct orders
     stay exact and one busy customer's state is spread over its orders;
     :func:`customer_totals` rolls it up per customer.
     """
-    lines = clean_sales_stream(read_sales_stream(spark, source))
+    lines = clean_sales_stream(read_sales_stream(spark, source, max_files))
     per_order = (lines.groupBy("sls_cust_id", "sls_ord_nm")
                  .agg(F.count(F.lit(1)).alias("lines"),
                       F.sum("sls_sales").cast("long").alias("sales"),
