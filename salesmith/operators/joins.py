@@ -3,38 +3,32 @@
 Three plans, chosen from sizes that are known rather than guessed:
 
 * the dimension's row count is known and rows times a per-row upper bound
-  (from the schema: fixed widths, and text capped at 50 characters of up to
-  four UTF-8 bytes) is at most ``broadcast_bytes``: broadcast hash join, so
+  (from the schema: fixed widths, and text of at most two 50-character fields
+  joined by a space) is at most ``broadcast_bytes``: broadcast hash join, so
   the large side is never shuffled;
 * the size is unknown (a derived table): a plain join, which adaptive
   execution turns into a broadcast only when the measured shuffle output of
   that side is small, and splits skewed partitions otherwise;
-* the dimension is known to be large: a shuffle join on the key. Keys that hold at least
-  ``hot_share`` of the large side's rows are found with one aggregation
-  (there can be at most ``1 / hot_share`` of them, so the list has a proven
-  bound) and salted: their large-side rows spread over ``salt_buckets``
-  buckets by a hash of the row, and their few dimension rows are copied
-  into every bucket. No row is dropped or capped.
+* the dimension is known to be large: a shuffle join on the key, in one pass
+  over the large side. Adaptive execution splits the partitions of hot keys.
+  Rows without a key match nothing, so they are spread by a hash of the row
+  instead of meeting in one partition.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from salesmith.config import materialize
-
 # A dimension whose proven size is at most this is broadcast; beyond it the
 # join shuffles.
 BROADCAST_BYTES = 256 * 1024 * 1024
-HOT_SHARE = 0.01
-SALT_BUCKETS = 32
-# Upper bound of one text value: the source systems cap text at 50
-# characters, each at most 4 bytes in UTF-8.
-TEXT_BYTES = 50 * 4
+# Upper bound of one text value: the source systems cap text at 50 characters,
+# each at most 4 bytes in UTF-8, and a full name joins two of them.
+TEXT_BYTES = (50 + 1 + 50) * 4
+# Large-side rows without a key are spread over so many join groups.
+KEYLESS_GROUPS = 4096
 FIXED_BYTES = {"boolean": 1, "tinyint": 1, "smallint": 2, "int": 4, "date": 4, "float": 4,
                "bigint": 8, "double": 8, "timestamp": 8, "timestamp_ntz": 8}
 
@@ -48,32 +42,12 @@ def row_bytes_bound(schema: T.StructType) -> int:
     return total + 8 * len(schema.fields)
 
 
-def hot_keys(df: DataFrame, key: str, min_share: float = HOT_SHARE) -> list:
-    """Non-NULL key values holding at least ``min_share`` of the rows.
-
-    One pass: per-key counts (partially aggregated) are checkpointed, then
-    the total and the hot keys are read from them. At most ``1 / min_share``
-    values can qualify, so collecting them is bounded.
-    """
-    counted = materialize(df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")))
-    total = counted.agg(F.sum("_n")).first()[0] or 0
-    if total == 0:
-        return []
-    threshold = max(1, int(min_share * total))
-    rows = (counted.where(F.col(key).isNotNull() & (F.col("_n") >= threshold))
-            .select(key).collect())
-    return [r[0] for r in rows]
-
-
 def lookup(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
            right_rows: int | None = None, how: str = "left",
-           broadcast_bytes: int = BROADCAST_BYTES, hot: Sequence | None = None,
-           salt_buckets: int = SALT_BUCKETS) -> DataFrame:
+           broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Join ``right`` (the dimension) onto ``left`` by one equality key.
 
     ``right_rows`` is the dimension's row count when the caller knows it.
-    ``hot`` lists hot key values of ``left`` for the shuffle plan; when
-    omitted they are measured.
     """
     cond = F.col("_l." + left_key) == F.col("_r." + right_key)
     if right_rows is None:
@@ -81,31 +55,15 @@ def lookup(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
     if right_rows * row_bytes_bound(right.schema) <= broadcast_bytes:
         return left.alias("_l").join(F.broadcast(right.alias("_r")), cond, how).select(
             _output(left, right))
-    if hot is None:
-        hot = hot_keys(left, left_key)
-    if not hot:
-        return left.alias("_l").join(right.alias("_r"), cond, how).select(_output(left, right))
-    return _salted(left, right, left_key, right_key, how, list(hot), salt_buckets)
+    # A hash of the whole row decides the group, so a retried task puts every
+    # row in the same group again.
+    own = F.pmod(F.xxhash64(*left.columns), F.lit(KEYLESS_GROUPS)).cast("int")
+    grouped = left.withColumn("_group", F.when(F.col(left_key).isNull(), own).otherwise(0))
+    same = cond & (F.col("_l._group") == F.col("_r._group"))
+    return (grouped.alias("_l").join(right.withColumn("_group", F.lit(0)).alias("_r"), same, how)
+            .select(_output(left, right)))
 
 
 def _output(left: DataFrame, right: DataFrame) -> list[Column]:
     return ([F.col("_l." + c) for c in left.columns]
             + [F.col("_r." + c) for c in right.columns if c not in left.columns])
-
-
-def _salted(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
-            how: str, hot: list, buckets: int) -> DataFrame:
-    is_hot_l = F.col(left_key).isin(hot)
-    # A hash of the whole row decides the bucket, so a retried task puts
-    # every row in the same bucket again.
-    salt_l = F.when(is_hot_l, F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]),
-                                     F.lit(buckets))).otherwise(F.lit(0))
-    l_salted = left.withColumn("_salt", salt_l.cast("int"))
-    is_hot_r = F.col(right_key).isin(hot)
-    salts = F.when(is_hot_r, F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(
-        F.array(F.lit(0)))
-    r_salted = right.withColumn("_salt", F.explode(salts))
-    cond = ((F.col("_l." + left_key) == F.col("_r." + right_key))
-            & (F.col("_l._salt") == F.col("_r._salt")))
-    joined = l_salted.alias("_l").join(r_salted.alias("_r"), cond, how)
-    return joined.select(_output(left, right))

@@ -60,48 +60,14 @@ def version_order(start: str, tiebreak: Sequence[str]) -> list[Column]:
     return asc_last(start, *tiebreak)
 
 
-# A key with at least this many versions is not left to one task.
-BALANCE_ROWS = 2_000_000
-
-
-def largest_group(df: DataFrame, key: str) -> int:
-    """Rows of the biggest ``key`` group (NULL keys form one group)."""
-    biggest = df.groupBy(key).count().agg(F.max("count")).first()[0]
-    return biggest or 0
-
-
-_HEAVY: dict[tuple[int, str], bool] = {}
-
-
-def has_heavy_key(df: DataFrame, key: str) -> bool:
-    """Whether some ``key`` group holds :data:`BALANCE_ROWS` rows or more.
-
-    The answer is remembered per input plan for the life of the process:
-    it only picks between two plans that return identical rows, so a stale
-    answer could cost speed, never correctness.
-    """
-    entry = (df.semanticHash(), key)
-    if entry not in _HEAVY:
-        _HEAVY[entry] = largest_group(df, key) >= BALANCE_ROWS
-    return _HEAVY[entry]
-
-
 def close_validity(df: DataFrame, key: str, start: str, tiebreak: Sequence[str],
-                   name: str = "valid_to", balanced: bool | None = None) -> DataFrame:
+                   name: str = "valid_to") -> DataFrame:
     """Rebuild validity end dates: the day before the next version's start day.
 
     Versions share ``key`` (NULL keys form one group); the last version, or
-    one followed by a version with no start, stays open (NULL). With
-    ``balanced=None`` the largest group is measured first: below
-    :data:`BALANCE_ROWS` a per-key window is used, above it the range-sorted
-    plan that splits a heavy key across tasks.
+    one followed by a version with no start, stays open (NULL). A key with
+    very many versions is spread over tasks like any other rows.
     """
-    order = version_order(start, tiebreak)
-    if balanced is None:
-        balanced = has_heavy_key(df, key)
-    if balanced:
-        nxt = next_value_balanced(df, key, order, start, "_next_start")
-    else:
-        nxt = next_in_order(df, [key], order, start, "_next_start")
+    nxt = next_value_balanced(df, key, version_order(start, tiebreak), start, "_next_start")
     return (nxt.withColumn(name, F.date_sub(F.col("_next_start").cast("date"), 1))
                .drop("_next_start"))

@@ -215,7 +215,7 @@ def top_customers(star: Star, top: int = 10) -> DataFrame:
     dim = star.customers.df.select(
         "customer_key", "customer_number",
         codes.full_name("first_name", "last_name").alias("customer_name"))
-    named = lookup(ranked, dim, "customer_key", "customer_key", right_rows=star.customers.rows)
+    named = ranked.join(dim, "customer_key")
     return named.select("customer_key", "customer_number", "customer_name", "total_sales",
                         "total_orders", F.col("rank").cast("int").alias("rank"))
 

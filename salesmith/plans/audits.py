@@ -108,14 +108,13 @@ def validate_product_extract(raw: DataFrame) -> DataFrame:
 def preview_validity(raw: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
     """Raw product versions with the end date the load would rebuild.
 
-    The window runs over every row of a key; the key filter is on the
-    window's partition column, so Catalyst applies it before the window.
+    Only rows of the listed keys are read on, always with all rows of a key.
     ``keys=None`` previews every key.
     """
+    if keys is not None:
+        raw = raw.where(F.col("prd_key").isin(list(keys)))
     rebuilt = close_validity(raw, "prd_key", "prd_start_dt", silver.PRODUCT_TIEBREAK,
                              "new_prd_end_date")
-    if keys is not None:
-        rebuilt = rebuilt.where(F.col("prd_key").isin(list(keys)))
     return rebuilt.select("prd_id", "prd_key", "prd_nm", "prd_cost", "prd_line",
                           "prd_start_dt", "prd_end_dt", "new_prd_end_date")
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesmith.config import checkpoint_dir
-from salesmith.functions import dates
+from salesmith.functions import codes, dates
 from salesmith.plans import silver
 from salesmith.sources.schemas import SILVER_SCHEMAS
 from salesmith.sources.storage import new_version
@@ -129,8 +129,8 @@ def version_changes(history: DataFrame, changes_raw: DataFrame, load_time: dt.da
               .select(*cols, F.explode(F.sequence(F.lit(1), missing)).alias("_copy"))
               .drop("_copy"))
     starts = (changes_raw.select(
-                F.translate(F.substring("prd_key", 1, 5), "-", "_").alias("cat_id"),
-                F.substr(F.col("prd_key"), F.lit(7)).alias("prd_key"), "prd_start_dt")
+                codes.category_id("prd_key").alias("cat_id"),
+                codes.product_number("prd_key").alias("prd_key"), "prd_start_dt")
               .groupBy(*PRODUCT_KEY).agg(F.min("prd_start_dt").alias("_first_start")))
     applied = change_rows.select(*cols).distinct().withColumn("_applied", F.lit(True))
     flagged = _null_safe_join(history, applied, cols, "left").select(
@@ -154,8 +154,8 @@ def merge_versions(spark: SparkSession, path: str, changes_raw: DataFrame,
     """
     table = spark.read.parquet(path)
     keys = (changes_raw.select(
-                F.translate(F.substring("prd_key", 1, 5), "-", "_").alias("cat_id"),
-                F.substr(F.col("prd_key"), F.lit(7)).alias("prd_key"))
+                codes.category_id("prd_key").alias("cat_id"),
+                codes.product_number("prd_key").alias("prd_key"))
             .distinct().withColumn(BUCKET, bucket_of(*PRODUCT_KEY, buckets=buckets)))
     touched = keys.select(BUCKET).distinct()
     history = _touched(table, touched).drop(BUCKET)
@@ -171,17 +171,16 @@ def merge_versions(spark: SparkSession, path: str, changes_raw: DataFrame,
 def write_sales_months(lines: DataFrame, path: str, months: Sequence[dt.date | None] = ()
                        ) -> None:
     """Write clean order lines partitioned by order month (undated lines in a
-    NULL partition). With ``months``, only those partitions are replaced;
-    with none, every month present in ``lines`` is."""
+    NULL partition). With ``months``, only those partitions are replaced, also
+    by nothing if a month has no lines any more; with none, every month present in ``lines`` is."""
     with_month = lines.withColumn("order_month", dates.month_start("sls_order_dt"))
-    if months:
-        wanted = [m for m in months if m is not None]
-        cond = F.col("order_month").isin(wanted) if wanted else F.lit(False)
-        if any(m is None for m in months):
-            cond = cond | F.col("order_month").isNull()
-        with_month = with_month.where(cond)
-    (with_month.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-               .partitionBy("order_month").parquet(path))
+    if not months:
+        (with_month.hint("rebalance", "order_month").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("order_month").parquet(path))
+    for month in months:
+        name = "__HIVE_DEFAULT_PARTITION__" if month is None else month.isoformat()
+        (with_month.where(F.col("order_month").eqNullSafe(F.lit(month).cast("date")))
+         .drop("order_month").write.mode("overwrite").parquet(f"{path}/order_month={name}"))
 
 
 def read_sales_months(spark: SparkSession, path: str) -> DataFrame:

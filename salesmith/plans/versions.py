@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from salesmith.functions import codes, dates
 from salesmith.operators.keys import next_value_balanced
-from salesmith.operators.ordering import (asc_last, desc_first, has_heavy_key,
-                                          previous_in_order, version_order)
+from salesmith.operators.ordering import asc_last, desc_first
 from salesmith.plans import silver
 
 
@@ -82,7 +81,7 @@ def product_margin(at_sale: DataFrame) -> DataFrame:
         F.when(F.col("sales") != 0, margin * F.lit(100.0) / F.col("sales")).alias("margin_pct"))
 
 
-def price_change_history(raw_products: DataFrame, balanced: bool | None = None) -> DataFrame:
+def price_change_history(raw_products: DataFrame) -> DataFrame:
     """Cost change of each product version against the version before it,
     versions ordered per raw key exactly as the silver load orders them.
 
@@ -92,14 +91,8 @@ def price_change_history(raw_products: DataFrame, balanced: bool | None = None)
     """
     cost = F.coalesce(F.col("prd_cost"), F.lit(0)).cast("int")
     costed = raw_products.withColumn("_cost", cost)
-    if balanced is None:
-        balanced = has_heavy_key(raw_products, "prd_key")
-    if balanced:
-        reverse = desc_first("prd_start_dt", *silver.PRODUCT_TIEBREAK)
-        with_prev = next_value_balanced(costed, "prd_key", reverse, "_cost", "_prev")
-    else:
-        order = version_order("prd_start_dt", silver.PRODUCT_TIEBREAK)
-        with_prev = previous_in_order(costed, ["prd_key"], order, "_cost", "_prev")
+    reverse = desc_first("prd_start_dt", *silver.PRODUCT_TIEBREAK)
+    with_prev = next_value_balanced(costed, "prd_key", reverse, "_cost", "_prev")
     prev, current = F.col("_prev"), F.col("_cost")
     change = current - prev
     return with_prev.select(

@@ -250,13 +250,3 @@ def test_uncommitted_version_is_never_read(spark, scratch):
         f"{scratch}/gold/versions/99999999T999999999999-stopped/t")
     assert store.current_version("gold") == version
     assert [r.x for r in store.read("gold", "t").collect()] == [1]
-
-
-def test_under_split_order_lines_are_spread(spark):
-    from salesmith.sources.extracts import spread
-
-    narrow = spark.range(100).coalesce(1)
-    assert spread(narrow, 4).rdd.getNumPartitions() == 4
-    wide = spark.range(100).repartition(6)
-    assert spread(wide, 4).rdd.getNumPartitions() == 6
-    assert sorted(r.id for r in spread(narrow, 4).collect()) == list(range(100))

@@ -151,7 +151,7 @@ def test_rows_before_matches_brute_force(spark):
             assert b == sum(1 for x in present if (x > v if descending else x < v))
 
 
-def test_salted_lookup_equals_plain_join(spark):
+def test_shuffled_lookup_equals_plain_join(spark):
     rnd = random.Random(5)
     fact = spark.createDataFrame(
         [(rnd.choice([1, 1, 1, 2, 3, None, 9]), i) for i in range(2000)], "k int, i int")
@@ -161,11 +161,10 @@ def test_salted_lookup_equals_plain_join(spark):
         return sorted((tuple(r) for r in df.collect()), key=repr)
 
     plain = rows(lookup(fact, dim, "k", "dk"))
-    salted = rows(lookup(fact, dim, "k", "dk", right_rows=4, broadcast_bytes=0, hot=[1, 3]))
-    measured = rows(lookup(fact, dim, "k", "dk", right_rows=4, broadcast_bytes=0))
+    shuffled = rows(lookup(fact, dim, "k", "dk", right_rows=4, broadcast_bytes=0))
     unknown = rows(lookup(fact, dim, "k", "dk"))
     assert unknown == plain
-    assert plain == salted == measured
+    assert plain == shuffled
     assert len(plain) == 2000 + sum(1 for r in plain if r[0] == 3) // 2
 
 
@@ -199,15 +198,14 @@ def test_ranks_count_strictly_better_rows(spark):
 
 def test_row_size_bound_counts_text_at_its_cap(spark):
     schema = spark.createDataFrame([], "k long, name string, d date").schema
-    assert row_bytes_bound(schema) == 8 + 200 + 4 + 3 * 8
+    assert row_bytes_bound(schema) == 8 + 404 + 4 + 3 * 8
 
 
-def test_fact_through_salted_shuffle_equals_broadcast_plan(spark):
+def test_fact_through_shuffle_equals_broadcast_plan(spark):
     import contextlib
     import io
 
     from conftest import data_dir
-    from salesmith.operators.joins import hot_keys
     from salesmith.plans import gold
     from salesmith.sources.extracts import Extracts
 
@@ -216,23 +214,22 @@ def test_fact_through_salted_shuffle_equals_broadcast_plan(spark):
                                    tables["erp_loc_a101"])
     products = gold.dim_products(tables["crm_prd_info"], tables["erp_px_cat_g1v2"])
     lines = tables["crm_sales_details"]
-    assert hot_keys(lines, "sls_cust_id"), "the busiest customer should count as hot"
     broadcast = gold.fact_sales(lines, products, customers)
-    salted = gold.fact_sales(lines, products, customers, broadcast_bytes=0)
+    shuffled = gold.fact_sales(lines, products, customers, broadcast_bytes=0)
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
-        salted.explain()
-    assert "_salt" in out.getvalue()
+        shuffled.explain()
+    assert out.getvalue().count("SortMergeJoin") >= 2
 
     def rows(df):
         return sorted((tuple(r) for r in df.collect()), key=repr)
 
-    assert rows(salted) == rows(broadcast)
+    assert rows(shuffled) == rows(broadcast)
 
 
 def test_balanced_validity_equals_per_key_window(spark):
     from conftest import data_dir
-    from salesmith.operators.ordering import close_validity
+    from salesmith.operators.ordering import close_validity, next_in_order, version_order
     from salesmith.sources.extracts import Extracts
 
     rnd = random.Random(13)
@@ -248,17 +245,64 @@ def test_balanced_validity_equals_per_key_window(spark):
               Extracts(spark, data_dir("odd")).products]
     for df in frames:
         tiebreak = silver.PRODUCT_TIEBREAK
-        plain = close_validity(df, "prd_key", "prd_start_dt", tiebreak, "end", balanced=False)
-        split = close_validity(df, "prd_key", "prd_start_dt", tiebreak, "end", balanced=True)
+        split = close_validity(df, "prd_key", "prd_start_dt", tiebreak, "end")
+        following = next_in_order(df, ["prd_key"], version_order("prd_start_dt", tiebreak),
+                                  "prd_start_dt", "_next")
+        plain = following.withColumn("end", F.date_sub(F.col("_next").cast("date"), 1)).drop("_next")
         assert sorted(map(repr, plain.collect())) == sorted(map(repr, split.collect()))
 
 
 def test_balanced_cost_history_equals_per_key_window(spark):
     from conftest import data_dir
+    from salesmith.operators.ordering import previous_in_order, version_order
     from salesmith.plans.versions import price_change_history
     from salesmith.sources.extracts import Extracts
 
     raw = Extracts(spark, data_dir("odd")).products
-    plain = price_change_history(raw, balanced=False)
-    split = price_change_history(raw, balanced=True)
-    assert sorted(map(repr, plain.collect())) == sorted(map(repr, split.collect()))
+    order = version_order("prd_start_dt", silver.PRODUCT_TIEBREAK)
+    costed = raw.withColumn("cost", F.coalesce("prd_cost", F.lit(0)))
+    plain = previous_in_order(costed, ["prd_key"], order, "cost", "prev")
+    expected = plain.select("prd_id", "cost", F.col("prev").cast("int"))
+    found = price_change_history(raw).select("prd_id", "prd_cost", "prev_cost")
+    assert sorted(map(tuple, expected.collect()), key=repr) == sorted(
+        map(tuple, found.collect()), key=repr)
+
+
+def test_pairs_of_large_equal_baskets(spark):
+    """Ten orders of the same 30 products, one rare product, and keys that are missing."""
+    from salesmith.plans.orders import product_pairs_bought_together
+
+    rows = [(f"SO{o}", f"P{p:02}") for o in range(10) for p in range(30)]
+    rows += [("SO1", "rare"), ("SO1", "P00"), (None, "P00"), ("SO2", None), ("SO11", "P00")]
+    lines = spark.createDataFrame(rows, "sls_ord_nm string, sls_prd_key string")
+    pairs = product_pairs_bought_together(lines).collect()
+    assert len(pairs) == 30 * 29 // 2 and all(r.product_a < r.product_b for r in pairs)
+    first = min(pairs, key=lambda r: (r.product_a, r.product_b))
+    assert (first.orders, first.support, first.confidence_ab) == (10, 10 / 11, 10 / 11)
+
+
+def test_reload_replaces_an_emptied_month(spark, scratch):
+    from salesmith.plans import incremental
+    from salesmith.sources.schemas import SILVER_SCHEMAS
+
+    def lines(*days):
+        rows = [("SO1", "P", 1, day, None, None, 5, 1, 5, LOAD) for day in days]
+        return spark.createDataFrame(rows, SILVER_SCHEMAS["crm_sales_details"])
+
+    may, june = dt.date(2024, 5, 1), dt.date(2024, 6, 1)
+    incremental.write_sales_months(lines(may, may, june, None), scratch)
+    incremental.write_sales_months(lines(june, june), scratch, [may, None])
+    stored = {r.order_month: r.rows for r in incremental.month_partitions(spark, scratch).collect()}
+    assert stored == {june: 1}
+
+
+def test_preview_validity_of_listed_keys(spark):
+    from conftest import data_dir
+    from salesmith.plans.audits import preview_validity
+    from salesmith.sources.extracts import Extracts
+
+    raw = Extracts(spark, data_dir("sf0.001")).products
+    everything = preview_validity(raw).collect()
+    keys = sorted({r.prd_key for r in everything if r.prd_key})[:5]
+    listed = preview_validity(raw, keys).collect()
+    assert sorted(map(repr, listed)) == sorted(repr(r) for r in everything if r.prd_key in keys)
