@@ -43,7 +43,10 @@ MAX_WORDS = 500_000
 
 # A comma or full stop after a word is a token of its own; apart from its word,
 # it makes no further chunk to encode.
-_LAST_MARK = re.compile(r"([a-z])([.,])(?=[ \n]|\Z)")
+_LAST_MARK = re.compile(r"[.,](?<=[a-z].)(?=[ \n]|\Z)")
+# Words of Latin letters alone, which every tokenizer here takes as one word.
+_PLAIN = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+")
+_WORDS_AT_ONCE = 2000
 
 
 class _Encoder:
@@ -57,16 +60,39 @@ class _Encoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
+        ending = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        if ending:
+            self.ends_word[[i for token, i in vocabulary.items() if token.endswith(ending)]] = True
+
+    def _learn(self, chunks: list[str]) -> None:
+        """Encode chunks and remember them.
+
+        Plain words are encoded many at once, which is faster, and told apart by
+        the tokens that end a word.
+        """
+        plain = [c for c in chunks if _PLAIN.fullmatch(c)] if self.ends_word.any() else []
+        for at in range(0, len(plain), _WORDS_AT_ONCE):
+            words = plain[at:at + _WORDS_AT_ONCE]
+            ids = np.asarray(self.tokenizer.encode(" ".join(words), add_special_tokens=False).ids,
+                             np.uint32)
+            ends = (4 * (np.flatnonzero(self.ends_word[ids]) + 1)).tolist()
+            if len(ends) == len(words):
+                octets = ids.tobytes()
+                self.known.update((word, octets[start:end])
+                                  for word, start, end in zip(words, [0, *ends], ends))
+        rest = [c for c in chunks if c not in self.known]
+        encoded = self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)
+        self.known.update((chunk, np.asarray(e.ids, np.uint32).tobytes())
+                          for chunk, e in zip(rest, encoded))
 
     def encode(self, texts: list[str | None], end_id: int) -> Iterator[bytes]:
         end = np.uint32(end_id).tobytes()
-        parts = [_LAST_MARK.sub(r"\1 \2", text or "").replace("\n", " ").split(" ") for text in texts]
+        parts = [_LAST_MARK.sub(r" \g<0>", text or "").replace("\n", " ").split(" ") for text in texts]
         if len(self.known) > MAX_WORDS:
             self.known.clear()
-        missing = [chunk for chunk in set().union(*parts) if chunk not in self.known]
-        encoded = self.tokenizer.encode_batch_fast(missing, add_special_tokens=False)
-        self.known.update((chunk, np.asarray(e.ids, np.uint32).tobytes())
-                          for chunk, e in zip(missing, encoded))
+        self._learn([chunk for chunk in set().union(*parts) if chunk not in self.known])
         for chunks in parts:
             yield b"".join([*map(self.known.__getitem__, chunks), end])
 
