@@ -1,11 +1,10 @@
 """Incremental maintenance of stored silver tables.
 
-Tables that take merges are stored partitioned by a hash bucket of their
-business key. A merge computes the new contents of the buckets its change
-set touches, stages them in the shared checkpoint folder, and replaces only
-those bucket partitions (dynamic partition overwrite); untouched buckets
-keep their files. Merges are idempotent, so a rerun after a stop repairs a
-partially replaced table and a repeated merge changes nothing.
+A stored table keeps, beside its silver columns, the raw columns that decide
+which record of a customer is the newest and how a product's versions follow
+each other (``raw``). So a merge decides exactly as a full refresh would, after
+any number of batches. Each merge is committed as one new version of the table:
+a merge that stops leaves readers on the version before it.
 """
 
 from __future__ import annotations
@@ -13,157 +12,80 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from salesmith.config import checkpoint_dir
-from salesmith.functions import codes, dates
+from salesmith.functions import dates
+from salesmith.operators.ordering import asc_last, desc_first, latest_per_key
 from salesmith.plans import silver
-from salesmith.sources.schemas import SILVER_SCHEMAS
-from salesmith.sources.storage import new_version
+from salesmith.sources.schemas import BRONZE_SCHEMAS, SILVER_SCHEMAS
+from salesmith.sources.storage import LayerStore
 
-BUCKETS = 64
-BUCKET = "bucket"
 
+def read_merged(store: LayerStore, table: str) -> DataFrame:
+    """A table kept by merges, with its silver columns."""
+    return store.read(table, table).select(*SILVER_SCHEMAS[table].fieldNames())
 
-def bucket_of(*cols: str, buckets: int = BUCKETS) -> Column:
-    return F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(buckets)).cast("int")
 
+def upsert_customers(store: LayerStore, changes: DataFrame, load_time: dt.datetime) -> DataFrame:
+    """Merge raw customer records into the stored silver customer table.
 
-def write_bucketed(df: DataFrame, path: str, key: Sequence[str], buckets: int = BUCKETS) -> None:
-    """Store a table partitioned by the hash bucket of ``key``."""
-    (df.withColumn(BUCKET, bucket_of(*key, buckets=buckets))
-       .write.mode("overwrite").partitionBy(BUCKET).parquet(path))
-
-
-def read_bucketed(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Read a bucketed silver table back in its silver column order."""
-    schema = SILVER_SCHEMAS[table]
-    return spark.read.parquet(path).select(*[F.col(f.name) for f in schema.fields])
-
-
-def _replace_buckets(spark: SparkSession, path: str, rows: DataFrame) -> None:
-    """Replace the bucket partitions present in ``rows`` (which carry ``bucket``)."""
-    staged_path = f"{checkpoint_dir(spark)}/salesmith/staging/{new_version()}"
-    rows.write.mode("overwrite").parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-           .partitionBy(BUCKET).parquet(path))
-
-
-def _touched(table: DataFrame, buckets: DataFrame) -> DataFrame:
-    return table.join(buckets, BUCKET, "left_semi")
-
-
-# --- customers -----------------------------------------------------------------
-
-def customer_winners(existing: DataFrame, changes_raw: DataFrame,
-                     load_time: dt.datetime) -> DataFrame:
-    """Per id in the change set: the row the silver rules keep among the
-    stored row and the change rows (a missing date is newest; on equal
-    dates the newly sent row wins)."""
-    new = silver.clean_customer_columns(silver.newest_customer_records(changes_raw), load_time)
-    old = existing.join(new.select("cst_id"), "cst_id", "left_semi")
-    n, o = new.alias("n"), old.alias("o")
-    joined = n.join(o, "cst_id", "left")
-    nd, od = F.col("n.cst_create_date"), F.col("o.cst_create_date")
-    no_stored_row = F.col("o.dwh_create_date").isNull()
-    take_new = no_stored_row | nd.isNull() | (od.isNotNull() & (nd >= od))
-    cols = [f.name for f in SILVER_SCHEMAS["crm_cust_info"].fields]
-    return joined.select(*[
-        F.col("cst_id") if c == "cst_id"
-        else F.when(take_new, F.col(f"n.{c}")).otherwise(F.col(f"o.{c}")).alias(c)
-        for c in cols])
-
-
-def upsert_customers(spark: SparkSession, path: str, changes_raw: DataFrame,
-                     load_time: dt.datetime, buckets: int = BUCKETS) -> DataFrame:
-    """Merge raw customer records into the stored silver customer table in place.
-
-    New ids are inserted; an id is updated when a change row wins under the
-    silver rules. Returns the merged table read back.
-    """
-    table = spark.read.parquet(path)
-    existing = table.drop(BUCKET)
-    winners = customer_winners(existing, changes_raw, load_time)
-    winners = winners.withColumn(BUCKET, bucket_of("cst_id", buckets=buckets))
-    touched = winners.select(BUCKET).distinct()
-    kept = _touched(table, touched).join(winners.select("cst_id"), "cst_id", "left_anti")
-    new_contents = kept.unionByName(winners)
-    _replace_buckets(spark, path, new_contents)
-    return read_bucketed(spark, path, "crm_cust_info")
-
-
-# --- product versions -------------------------------------------------------------
-
-PRODUCT_KEY = ("cat_id", "prd_key")
-
-
-def _null_safe_join(left: DataFrame, right: DataFrame, cols: Sequence[str], how: str,
-                    suffix: str = "_r") -> DataFrame:
-    renamed = right.select(*[F.col(c).alias(c + suffix) for c in right.columns])
-    cond = None
-    for c in cols:
-        part = F.col(c).eqNullSafe(F.col(c + suffix))
-        cond = part if cond is None else cond & part
-    return left.join(renamed, cond, how)
-
-
-def version_changes(history: DataFrame, changes_raw: DataFrame, load_time: dt.datetime
-                    ) -> tuple[DataFrame, DataFrame]:
-    """(rows to append, rows of the history with their end dates closed).
-
-    Change rows start on or after every stored version of their key, so they
-    follow the stored versions; the stored open version of a key is closed
-    the day before the first change row's start. Rows already applied (same
-    full contents, counted with repeats) are not appended again.
+    New ids are inserted, and an id is updated when a change row wins under the
+    rules of the full refresh; other rows keep their values and load time. The
+    first merge creates the table. Returns the merged table read back.
     """
-    cols = [f.name for f in SILVER_SCHEMAS["crm_prd_info"].fields]
-    change_rows = silver.silver_products(changes_raw, load_time)
-    counts_new = change_rows.groupBy(*cols).agg(F.count(F.lit(1)).alias("_c"))
-    counts_old = history.groupBy(*cols).agg(F.count(F.lit(1)).alias("_h"))
-    diff = _null_safe_join(counts_new, counts_old, cols, "left")
-    missing = (F.col("_c") - F.coalesce(F.col("_h_r"), F.lit(0))).cast("int")
-    to_add = (diff.where(missing > 0)
-              .select(*cols, F.explode(F.sequence(F.lit(1), missing)).alias("_copy"))
-              .drop("_copy"))
-    starts = (changes_raw.select(
-                codes.category_id("prd_key").alias("cat_id"),
-                codes.product_number("prd_key").alias("prd_key"), "prd_start_dt")
-              .groupBy(*PRODUCT_KEY).agg(F.min("prd_start_dt").alias("_first_start")))
-    applied = change_rows.select(*cols).distinct().withColumn("_applied", F.lit(True))
-    flagged = _null_safe_join(history, applied, cols, "left").select(
-        *cols, F.coalesce(F.col("_applied_r"), F.lit(False)).alias("_applied"))
-    with_first = _null_safe_join(flagged, starts, PRODUCT_KEY, "left")
-    close = (F.col("prd_end_dt").isNull() & ~F.col("_applied")
-             & F.col("_first_start_r").isNotNull())
-    new_end = F.when(close, dates.day_start(F.date_sub(F.col("_first_start_r").cast("date"), 1))
-                     ).otherwise(F.col("prd_end_dt"))
-    updated = with_first.select(*[new_end.alias(c) if c == "prd_end_dt" else F.col(c)
-                                  for c in cols])
-    return to_add, updated
-
-
-def merge_versions(spark: SparkSession, path: str, changes_raw: DataFrame,
-                   load_time: dt.datetime, buckets: int = BUCKETS) -> DataFrame:
-    """Apply newly started product versions to the stored history in place.
-
-    Only buckets holding a changed product are rewritten. Returns the merged
-    history read back.
+    table = "crm_cust_info"
+    ranked = F.struct(*silver.CUSTOMER_TIEBREAK).alias("raw")
+    merged = silver.clean_customer_columns(
+        silver.newest_customer_records(changes).select("*", ranked), load_time, "raw")
+    if store.current_version(table):
+        both = (store.read(table, table).withColumn("_sent", F.lit(0))
+                .unionByName(merged.withColumn("_sent", F.lit(1))))
+        order = [*desc_first("cst_create_date"),
+                 *asc_last(*[f"raw.{c}" for c in silver.CUSTOMER_TIEBREAK]), F.col("_sent")]
+        merged = latest_per_key(both, ["cst_id"], order).drop("_sent")
+    store.publish(table, {table: merged})
+    return read_merged(store, table)
+
+
+def _batch_id(rows: DataFrame) -> str:
+    """Names a batch by its rows, whatever their order."""
+    digest = F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))
+    return "{}:{}".format(*rows.agg(F.count(F.lit(1)), digest).first())
+
+
+def merge_versions(store: LayerStore, changes: DataFrame, load_time: dt.datetime) -> DataFrame:
+    """Add raw product versions to the stored history.
+
+    The end dates of every product in the batch are rebuilt over its stored and
+    new versions together; other products keep their rows. A batch with
+    exactly the rows of one already merged changes nothing. The first merge
+    creates the history. Returns the merged history read back.
     """
-    table = spark.read.parquet(path)
-    keys = (changes_raw.select(
-                codes.category_id("prd_key").alias("cat_id"),
-                codes.product_number("prd_key").alias("prd_key"))
-            .distinct().withColumn(BUCKET, bucket_of(*PRODUCT_KEY, buckets=buckets)))
-    touched = keys.select(BUCKET).distinct()
-    history = _touched(table, touched).drop(BUCKET)
-    to_add, updated = version_changes(history, changes_raw, load_time)
-    new_contents = (updated.unionByName(to_add)
-                    .withColumn(BUCKET, bucket_of(*PRODUCT_KEY, buckets=buckets)))
-    _replace_buckets(spark, path, new_contents)
-    return read_bucketed(spark, path, "crm_prd_info")
+    table = "crm_prd_info"
+    columns = BRONZE_SCHEMAS[table].fieldNames()
+    changes = changes.select(*columns)
+    batch = _batch_id(changes)
+    fresh = changes.select("*", F.lit(batch).alias("batch"),
+                           F.lit(None).cast("timestamp_ntz").alias("_stamp"))
+    exists = store.current_version(table) is not None
+    if exists:
+        stored = store.read(table, table)
+        if batch.startswith("0:") or not stored.where(F.col("batch") == batch).isEmpty():
+            return read_merged(store, table)
+        sent = changes.select(F.col("prd_key").alias("_sent")).distinct()
+        same = F.col("raw.prd_key").eqNullSafe(F.col("_sent"))
+        fresh = fresh.unionByName(stored.join(sent, same, "left_semi").select(
+            "raw.*", "batch", F.col("dwh_create_date").alias("_stamp")))
+    rebuilt = silver.clean_product_columns(
+        fresh.select("*", F.struct(*columns).alias("raw")), load_time, "raw", "batch", "_stamp")
+    merged = rebuilt.withColumn(
+        "dwh_create_date", F.coalesce("_stamp", "dwh_create_date")).drop("_stamp")
+    if exists:
+        merged = merged.unionByName(stored.join(sent, same, "left_anti"))
+    store.publish(table, {table: merged})
+    return read_merged(store, table)
 
 
 # --- month-partitioned sales ----------------------------------------------------------

@@ -31,7 +31,8 @@ def newest_customer_records(raw: DataFrame) -> DataFrame:
     return latest_per_key(raw.where(F.col("cst_id").isNotNull()), ["cst_id"], order)
 
 
-def clean_customer_columns(df: DataFrame, load_time: dt.datetime) -> DataFrame:
+def clean_customer_columns(df: DataFrame, load_time: dt.datetime, *also: str) -> DataFrame:
+    """The silver columns of raw customer rows, and the columns named in ``also`` as they are."""
     return df.select(
         F.col("cst_id").cast("long").alias("cst_id"),
         F.col("cst_key"),
@@ -40,7 +41,7 @@ def clean_customer_columns(df: DataFrame, load_time: dt.datetime) -> DataFrame:
         codes.decode_marital("cst_marital").alias("cst_marital"),
         codes.decode_crm_gender("cst_gndr").alias("cst_gndr"),
         F.col("cst_create_date"),
-        _stamp(load_time))
+        _stamp(load_time), *also)
 
 
 def silver_customers(raw: DataFrame, load_time: dt.datetime) -> DataFrame:
@@ -54,6 +55,11 @@ def silver_products(raw: DataFrame, load_time: dt.datetime) -> DataFrame:
     End dates are rebuilt per raw (unsplit) key before the key is split, so a
     product sent under two category prefixes keeps two open versions.
     """
+    return clean_product_columns(raw, load_time)
+
+
+def clean_product_columns(raw: DataFrame, load_time: dt.datetime, *also: str) -> DataFrame:
+    """The silver columns of whole raw version histories, and those in ``also`` as they are."""
     closed = close_validity(raw, "prd_key", "prd_start_dt", PRODUCT_TIEBREAK, "_valid_to")
     return closed.select(
         F.col("prd_id").cast("long").alias("prd_id"),
@@ -64,7 +70,7 @@ def silver_products(raw: DataFrame, load_time: dt.datetime) -> DataFrame:
         codes.decode_product_line("prd_line").alias("prd_line"),
         dates.day_start("prd_start_dt").alias("prd_start_dt"),
         F.col("_valid_to").cast("timestamp_ntz").alias("prd_end_dt"),
-        _stamp(load_time))
+        _stamp(load_time), *also)
 
 
 def clean_sales_columns(raw: DataFrame) -> list:

@@ -13,7 +13,7 @@ from salesmith import jobs
 from salesmith.config import DEFAULT_AS_OF, DEFAULT_LOAD_TIME
 from salesmith.plans import audits, incremental, silver, warehouse
 from salesmith.sources.extracts import Extracts
-from salesmith.sources.schemas import TABLES
+from salesmith.sources.schemas import BRONZE_SCHEMAS, TABLES
 from salesmith.sources.storage import LayerStore
 from salesmith.streaming import sales as streaming
 
@@ -71,35 +71,66 @@ def test_schema_mismatch_stops_the_load(spark):
         audits.require_bronze_schema(frames)
 
 
+def _batches(raw, date, cuts):
+    """Rows before each cut, and the undated and later rest."""
+    day, start = F.col(date).cast("date"), None
+    for cut in [*cuts, None]:
+        kept = F.lit(True) if start is None else day >= F.lit(start)
+        kept = kept & (day < F.lit(cut)) if cut else kept | day.isNull()
+        yield raw.where(kept)
+        start = cut
+
+
+CUTS = [dt.date(2020, 1, 1), dt.date(2022, 1, 1)]
+
+
 @pytest.mark.parametrize("name", ["sf0.001", "odd"])
-def test_customer_upsert_matches_full_refresh(spark, scratch, name):
+def test_customer_upserts_match_full_refresh(spark, scratch, name):
     raw = Extracts(spark, data_dir(name)).customers
-    cutoff = dt.date(2022, 1, 1)
-    before = F.col("cst_create_date") < F.lit(cutoff)
-    old, changes = raw.where(before), raw.where(~F.coalesce(before, F.lit(False)))
-    path = scratch + "/customers"
-    incremental.write_bucketed(silver.silver_customers(old, DEFAULT_LOAD_TIME), path, ["cst_id"])
-    merged = incremental.upsert_customers(spark, path, changes, DEFAULT_LOAD_TIME)
+    store = LayerStore(spark, scratch)
+    for batch in _batches(raw, "cst_create_date", CUTS):
+        merged = incremental.upsert_customers(store, batch, DEFAULT_LOAD_TIME)
     expected = bag(silver.silver_customers(raw, DEFAULT_LOAD_TIME))
     assert bag(merged) == expected
-    again = incremental.upsert_customers(spark, path, changes, DEFAULT_LOAD_TIME)
-    assert bag(again) == expected
+    later = DEFAULT_LOAD_TIME + dt.timedelta(days=1)
+    assert bag(incremental.upsert_customers(store, batch, later)) == expected
 
 
 @pytest.mark.parametrize("name", ["sf0.001", "odd"])
-def test_product_version_merge_matches_full_refresh(spark, scratch, name):
+def test_product_version_merges_match_full_refresh(spark, scratch, name):
     raw = Extracts(spark, data_dir(name)).products
-    cutoff = F.lit("2020-01-01 00:00:00").cast("timestamp_ntz")
-    before = F.col("prd_start_dt") < cutoff
-    old, changes = raw.where(before), raw.where(~F.coalesce(before, F.lit(False)))
-    path = scratch + "/products"
-    incremental.write_bucketed(silver.silver_products(old, DEFAULT_LOAD_TIME), path,
-                               list(incremental.PRODUCT_KEY))
-    merged = incremental.merge_versions(spark, path, changes, DEFAULT_LOAD_TIME)
+    store = LayerStore(spark, scratch)
+    for batch in _batches(raw, "prd_start_dt", CUTS):
+        merged = incremental.merge_versions(store, batch, DEFAULT_LOAD_TIME)
     expected = bag(silver.silver_products(raw, DEFAULT_LOAD_TIME))
     assert bag(merged) == expected
-    again = incremental.merge_versions(spark, path, changes, DEFAULT_LOAD_TIME)
-    assert bag(again) == expected
+    assert bag(incremental.merge_versions(store, batch, DEFAULT_LOAD_TIME)) == expected
+
+
+def test_merges_keep_ties_and_undated_rows_as_a_full_refresh(spark, scratch):
+    # Made-up records: ties on a missing date, and versions without a start.
+    store = LayerStore(spark, scratch)
+    records = [(1, key, None, None, "S", "M", None) for key in ("CU1", "CU2", "CU0")]
+    versions = [(n, "AB-CD-X", None, n, "M", start, None) for n, start in enumerate(
+        [None, dt.datetime(2021, 1, 1), None, dt.datetime(2019, 5, 5)])]
+    for table, rows, merge, full in (
+            ("crm_cust_info", records, incremental.upsert_customers, silver.silver_customers),
+            ("crm_prd_info", versions, incremental.merge_versions, silver.silver_products)):
+        schema = BRONZE_SCHEMAS[table]
+        for row in rows:
+            merged = merge(store, spark.createDataFrame([row], schema), DEFAULT_LOAD_TIME)
+        assert bag(merged) == bag(full(spark.createDataFrame(rows, schema), DEFAULT_LOAD_TIME))
+
+
+def test_a_stopped_merge_loses_nothing(spark, scratch):
+    raw = Extracts(spark, data_dir("sf0.001")).customers
+    store = LayerStore(spark, scratch)
+    before = bag(incremental.upsert_customers(store, raw, DEFAULT_LOAD_TIME))
+    broken = raw.withColumn("cst_key", F.when(F.col("cst_id") % 7 == 0, F.raise_error(
+        F.lit("stop the merge"))).otherwise(F.col("cst_key")))
+    with pytest.raises(Exception):
+        incremental.upsert_customers(store, broken, DEFAULT_LOAD_TIME)
+    assert bag(incremental.read_merged(store, "crm_cust_info")) == before
 
 
 def test_month_reload_replaces_only_listed_partitions(spark, scratch):
