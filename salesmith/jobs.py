@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmith.config import DEFAULT_AS_OF, DEFAULT_LOAD_TIME
-from salesmith.plans import (analytics, audits, gold, incremental, orders, reports, silver,
-                             versions, warehouse)
+from salesmith.plans import (analytics, audits, customers, gold, incremental, loads, orders,
+                             reports, silver, versions, warehouse)
 from salesmith.sources.extracts import Extracts
 from salesmith.sources.schemas import TABLES
 from salesmith.sources.storage import LayerStore, new_version, scratch_root
@@ -348,6 +348,67 @@ def price_change_history(spark: SparkSession, folder: str) -> DataFrame:
     return versions.price_change_history(Extracts(spark, folder).products)
 
 
+def product_version_cost_drift(spark: SparkSession, folder: str,
+                               load_time: dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:
+    """Per product: how far the cost valid at each sale lies from today's cost."""
+    return versions.product_version_cost_drift(
+        product_version_at_sale(spark, folder, load_time),
+        silver_products(spark, folder, load_time))
+
+
+# --- daily loads ------------------------------------------------------------------
+
+def clean_sales_loads(spark: SparkSession, folder: str,
+                      load_time: dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:
+    """The lines of all daily loads, cleaned like those of the extract."""
+    return loads.clean_sales_loads(Extracts(spark, folder).sales_loads, load_time)
+
+
+def late_arriving_lines(spark: SparkSession, folder: str,
+                        load_time: dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:
+    """Per daily load: the lines that arrive after lines of newer orders."""
+    return loads.late_arriving_lines(_lines(spark, folder, load_time),
+                                     clean_sales_loads(spark, folder, load_time))
+
+
+def restated_month_sales(spark: SparkSession, folder: str,
+                         load_time: dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:
+    """Per month: how much its sales changed through lines that arrived after its end."""
+    return loads.restated_month_sales(_lines(spark, folder, load_time),
+                                      clean_sales_loads(spark, folder, load_time))
+
+
+# --- single customers ---------------------------------------------------------------
+
+def customer_history(spark: SparkSession, folder: str,
+                     load_time: dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:
+    """Every state of every customer's record as a dated version."""
+    return customers.customer_history(Extracts(spark, folder).customers, load_time)
+
+
+def recommend_products(spark: SparkSession, folder: str, n: int = 5, min_orders: int = 10,
+                       load_time: dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:
+    """For each customer, the ``n`` products most often bought with one they own."""
+    lines = _lines(spark, folder, load_time)
+    return customers.recommend_products(
+        silver_customers(spark, folder, load_time), silver_products(spark, folder, load_time),
+        lines, orders.product_pairs_bought_together(lines, min_orders), n)
+
+
+def erase_inactive_customers(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF,
+                             months: int = 36, root: str | None = None) -> DataFrame:
+    """Write the customer and sales tables without the data of long inactive customers.
+
+    Returns per table the rows before and after, and the rows removed or, for
+    order lines, cleared of their customer id.
+    """
+    ex = Extracts(spark, folder)
+    tables = {t: ex[t] for t in ("crm_cust_info", "erp_cust_az12", "erp_loc_a101",
+                                 "crm_sales_details")} | {"crm_sales_loads": ex.sales_loads}
+    store = LayerStore(spark, root or scratch_root(spark, "erased", folder))
+    return warehouse.erase_inactive_customers(tables, store, as_of, months)
+
+
 # --- checks and audits ------------------------------------------------------------
 
 def _silver(spark: SparkSession, folder: str, as_of: dt.date, load_time: dt.datetime

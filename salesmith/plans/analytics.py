@@ -403,23 +403,23 @@ def approx_distinct_customers_by_month(star: Star, rsd: float = 0.01) -> DataFra
 def sampled_category_sales(star: Star, fraction: float = 0.1, seed: int = 42) -> DataFrame:
     """Estimate sales per category from a stratified random sample of lines.
 
-    Each category (stratum) is sampled at ``fraction``; estimates scale the
-    sample back up. The draw is a hash of the seed and the line's values, so
-    it does not depend on partitioning or task order: a task recomputed
-    after a lost executor draws exactly the same lines.
+    Each category (stratum) is sampled at about ``fraction``, and its sales are
+    scaled by the share of its lines that was really drawn; a category without a
+    drawn line has no estimate. The draw is a hash of the seed and the line's
+    values, so it does not depend on partitioning or task order: a task
+    recomputed after a lost executor draws exactly the same lines.
     """
     lines = _with_product(star, ["category"])
     scale = 1_000_000
     draw = F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in lines.columns]), F.lit(scale))
-    sample = lines.where(draw < F.lit(int(round(fraction * scale))))
-    per = (sample.groupBy("category")
-           .agg(F.count(F.lit(1)).alias("sampled_lines"),
-                F.sum("sales_amount").cast("long").alias("sampled_sales")))
-    return per.select(
-        "category", "sampled_lines", "sampled_sales",
-        (F.col("sampled_lines") / F.lit(fraction)).alias("estimated_lines"),
-        (F.col("sampled_sales") / F.lit(fraction)).alias("estimated_sales"),
-        F.lit(fraction).alias("fraction"))
+    drawn = draw < F.lit(int(round(fraction * scale)))
+    per = (lines.groupBy("category")
+           .agg(F.count(F.lit(1)).alias("lines"), F.count(F.when(drawn, 1)).alias("sampled_lines"),
+                F.sum(F.when(drawn, F.col("sales_amount"))).cast("long").alias("sampled_sales")))
+    share = F.when(F.col("sampled_lines") > 0, F.col("sampled_lines") / F.col("lines"))
+    return per.select("category", "lines", "sampled_lines", "sampled_sales",
+                      (F.col("sampled_sales") / share).alias("estimated_sales"),
+                      share.alias("fraction"))
 
 
 def customer_kmeans_segments(star: Star, as_of: dt.date, k: int = 4, seed: int = 7) -> DataFrame:

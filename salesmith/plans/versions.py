@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from salesmith.functions import codes, dates
 from salesmith.operators.keys import next_value_balanced
-from salesmith.operators.ordering import asc_last, desc_first
+from salesmith.operators.ordering import asc_last, desc_first, latest_per_key
 from salesmith.plans import silver
 
 
@@ -104,3 +104,29 @@ def price_change_history(raw_products: DataFrame) -> DataFrame:
         prev.cast("int").alias("prev_cost"),
         change.cast("int").alias("cost_change"),
         F.when(prev != 0, change * F.lit(100.0) / prev).alias("change_pct"))
+
+
+def product_version_cost_drift(at_sale: DataFrame, versions: DataFrame) -> DataFrame:
+    """Per product: the cost valid at each sale against today's, weighted by units.
+
+    Lines are summed per product first, so only one row per product is joined.
+    """
+    order = [F.col("prd_start_dt").desc_nulls_last(), *asc_last("prd_id", "cat_id", "prd_cost")]
+    current = latest_per_key(versions.where("prd_end_dt is null and prd_key is not null"),
+                             ["prd_key"], order).select(
+        F.col("prd_key").alias("product_number"), F.col("prd_cost").alias("current_cost"))
+    compared = F.col("version_start").isNotNull() & F.col("quantity").isNotNull()
+    units = F.col("quantity").cast("long")
+    sums = at_sale.groupBy("product_number").agg(
+        F.count(F.when(compared, 1)).alias("compared_lines"),
+        F.count(F.when(~compared, 1)).alias("other_lines"),
+        F.sum(F.when(compared, units)).alias("units"),
+        F.sum(F.when(compared, units * F.col("version_cost"))).alias("cost_at_sale"))
+    drift = F.col("cost_at_sale") - F.col("cost_now")
+    return (sums.join(current, "product_number", "left")
+            .withColumn("cost_now", F.col("units") * F.col("current_cost"))
+            .select("product_number", "current_cost", "compared_lines", "other_lines", "units",
+                    "cost_at_sale", "cost_now",
+                    F.when(F.col("units") != 0, drift / F.col("units")).alias("drift_per_unit"),
+                    F.when(F.col("cost_now") != 0, drift * F.lit(100.0) / F.col("cost_now"))
+                    .alias("drift_pct")))

@@ -59,3 +59,8 @@ class Extracts:
     @property
     def categories(self) -> DataFrame:
         return self["erp_px_cat_g1v2"]
+
+    @property
+    def sales_loads(self) -> DataFrame:
+        """Order lines delivered after the six extracts, one load a day."""
+        return read_extract(self.spark, self.folder, "crm_sales_loads")

@@ -15,7 +15,7 @@ from salesmith.sources.schemas import TABLES
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for table in TABLES:
+    for table in (*TABLES, "crm_sales_loads"):
         path = os.path.join(folder, f"{table}.parquet")
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{path}')")
     return con
