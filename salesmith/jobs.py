@@ -378,6 +378,19 @@ def restated_month_sales(spark: SparkSession, folder: str,
                                       clean_sales_loads(spark, folder, load_time))
 
 
+def apply_sales_loads(spark: SparkSession, folder: str,
+                      load_time: dt.datetime = DEFAULT_LOAD_TIME, root: str | None = None
+                      ) -> DataFrame:
+    """Bring the stored sales table up to date with the daily loads; returns the ledger.
+
+    Given the same ``root`` again, only loads not applied yet are added.
+    """
+    store = LayerStore(spark, root or f"{scratch_root(spark, 'loads', folder)}/{new_version()}")
+    if not store.current_version(loads.BOOKS):
+        loads.start_sales(store, _lines(spark, folder, load_time))
+    return loads.apply_sales_loads(store, clean_sales_loads(spark, folder, load_time))
+
+
 # --- single customers ---------------------------------------------------------------
 
 def customer_history(spark: SparkSession, folder: str,
@@ -395,6 +408,16 @@ def recommend_products(spark: SparkSession, folder: str, n: int = 5, min_orders:
         lines, orders.product_pairs_bought_together(lines, min_orders), n)
 
 
+def customer_repurchase_scores(spark: SparkSession, folder: str,
+                               cutoff: dt.date = dt.date(2024, 7, 1),
+                               load_time: dt.datetime = DEFAULT_LOAD_TIME,
+                               model_path: str | None = None) -> DataFrame:
+    """How likely each customer is to order again within six months from ``cutoff``."""
+    path = model_path or f"{scratch_root(spark, 'repurchase', folder)}/{new_version()}"
+    return customers.repurchase_scores(silver_customers(spark, folder, load_time),
+                                       _lines(spark, folder, load_time), cutoff, path)
+
+
 def erase_inactive_customers(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF,
                              months: int = 36, root: str | None = None) -> DataFrame:
     """Write the customer and sales tables without the data of long inactive customers.
@@ -586,6 +609,14 @@ def _store(spark: SparkSession, folder: str, root: str | None) -> LayerStore:
     return LayerStore(spark, root or scratch_root(spark, "warehouse", folder))
 
 
+def provision_layers(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF,
+                     load_time: dt.datetime = DEFAULT_LOAD_TIME, root: str | None = None
+                     ) -> DataFrame:
+    """Create and fill the layers' typed tables, readable by name in SQL (``silver.crm_cust_info``)."""
+    store = LayerStore(spark, root or scratch_root(spark, "catalog", folder))
+    return warehouse.provision_layers(spark, folder, store, as_of, load_time)
+
+
 def load_silver(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF,
                 load_time: dt.datetime = DEFAULT_LOAD_TIME, root: str | None = None
                 ) -> DataFrame:

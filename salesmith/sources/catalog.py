@@ -1,11 +1,9 @@
-"""The warehouse in a Spark catalog: layer databases, typed tables and views.
-
-For deployments with a metastore, each layer is a database
-(``<prefix>_bronze``, ``<prefix>_silver``, ``<prefix>_gold``), raw and clean
-tables are created from their schemas as Parquet tables, refreshed in full
-with a positional overwrite that keeps the declared schema, and the gold
-queries are published as views. :class:`salesmith.sources.storage.LayerStore`
-is the path-based alternative that also publishes layers all-or-nothing.
+"""The warehouse in a Spark catalog: layer databases and typed tables.
+
+Each layer is a database. Raw and clean tables are declared from their schemas,
+with text of at most :data:`TEXT_LENGTH` characters. A table's rows are written
+elsewhere first (see :class:`salesmith.sources.storage.LayerStore`), and then the
+table is pointed at them, so that SQL users never see a half-written table.
 """
 
 from __future__ import annotations
@@ -13,56 +11,69 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesmith.functions.dates import timestamp_lit
-from salesmith.sources.schemas import BRONZE_SCHEMAS, SILVER_SCHEMAS
 
 LAYERS = ("bronze", "silver", "gold")
+TEXT_LENGTH = 50
 
 
-def layer_database(prefix: str, layer: str) -> str:
-    return f"{prefix}_{layer}"
-
-
-def create_layers(spark: SparkSession, prefix: str, drop: bool = False) -> list[str]:
-    """Create the three layer databases; with ``drop`` existing ones (and
-    their tables) are dropped first."""
-    names = [layer_database(prefix, layer) for layer in LAYERS]
+def create_layers(spark: SparkSession, prefix: str = "") -> list[str]:
+    """Create the databases of the three layers where they are missing."""
+    names = [prefix + layer for layer in LAYERS]
     for name in names:
-        if drop:
-            spark.sql(f"DROP DATABASE IF EXISTS `{name}` CASCADE")
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}`")
     return names
 
 
-def column_ddl(schema: T.StructType) -> str:
+def column_ddl(schema: T.StructType, text_length: int | None = None) -> str:
     """``name type, ...`` for a CREATE TABLE statement."""
-    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-
-
-def _create_tables(spark: SparkSession, database: str, schemas: dict[str, T.StructType],
-                   location: str | None) -> list[str]:
-    names = []
-    for table, schema in schemas.items():
-        name = f"`{database}`.`{table}`"
-        where = f" LOCATION '{location.rstrip('/')}/{database}/{table}'" if location else ""
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-        spark.sql(f"CREATE TABLE {name} ({column_ddl(schema)}) USING parquet{where}")
-        names.append(f"{database}.{table}")
-    return names
-
-
-def create_bronze_tables(spark: SparkSession, prefix: str, location: str | None = None
-                         ) -> list[str]:
-    """(Re)create the six typed raw tables (external under ``location`` if given)."""
-    return _create_tables(spark, layer_database(prefix, "bronze"), BRONZE_SCHEMAS, location)
-
-
-def create_silver_tables(spark: SparkSession, prefix: str, location: str | None = None
-                         ) -> list[str]:
-    """(Re)create the six clean tables, each ending with its load stamp."""
-    return _create_tables(spark, layer_database(prefix, "silver"), SILVER_SCHEMAS, location)
+    text = f"varchar({text_length})" if text_length else "string"
+    return ", ".join(
+        f"`{f.name}` {text if f.dataType == T.StringType() else f.dataType.simpleString()}"
+        for f in schema.fields)
+
+
+def limit_text(df: DataFrame, length: int = TEXT_LENGTH) -> DataFrame:
+    """Make a read fail on text over ``length`` characters.
+
+    Only spaces at its end that go beyond the limit are cut instead.
+    """
+    def limited(name: str):
+        text = F.col(name)
+        error = F.raise_error(F.lit(f"{name}: text of over {length} characters"))
+        return (F.when(text.isNull() | (F.char_length(text) <= length), text)
+                .when(F.char_length(F.rtrim(text)) <= length, F.substring(text, 1, length))
+                .otherwise(error.cast("string")).alias(name))
+
+    return df.select(*[limited(f.name) if f.dataType == T.StringType() else f.name
+                       for f in df.schema.fields])
+
+
+def publish_table(spark: SparkSession, name: str, path: str, text_length: int | None = None
+                  ) -> None:
+    """Make the Parquet files at ``path`` the contents of the table ``name``."""
+    schema = spark.read.parquet(path).schema
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({column_ddl(schema, text_length)}) "
+              f"USING parquet LOCATION '{path}'")
+    spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+    spark.catalog.refreshTable(name)
+
+
+def filled_columns(spark: SparkSession, layer: str, table: str, text_length: int | None = None
+                   ) -> DataFrame:
+    """One row per column of a table: its place, type, text limit and non-NULL values."""
+    df = spark.table(f"{layer}.{table}")
+    columns = [F.struct(
+        F.lit(layer).alias("layer"), F.lit(table).alias("table_name"),
+        F.lit(f.name).alias("column_name"), F.lit(i).alias("position"),
+        F.lit(f.dataType.simpleString()).alias("data_type"),
+        F.lit(text_length if f.dataType == T.StringType() else None).cast("int").alias("max_length"),
+        F.col(f.name).alias("filled")) for i, f in enumerate(df.schema.fields, 1)]
+    counted = df.agg(*[F.count(c).alias(c) for c in df.columns])
+    return counted.select(F.explode(F.array(*columns)).alias("column")).select("column.*")
 
 
 def scan_table(spark: SparkSession, name: str) -> DataFrame:

@@ -47,7 +47,8 @@ class LayerStore:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _table_path(self, layer: str, version: str, table: str) -> str:
+    def table_path(self, layer: str, version: str, table: str) -> str:
+        """The folder of one table in one version of a layer."""
         return f"{self.root}/{layer}/versions/{version}/{table}"
 
     def _commit_path(self, layer: str, version: str) -> str:
@@ -69,7 +70,7 @@ class LayerStore:
             writer = df.write.mode("overwrite")
             if name in partition_by:
                 writer = writer.partitionBy(*partition_by[name])
-            writer.parquet(self._table_path(layer, version, name))
+            writer.parquet(self.table_path(layer, version, name))
 
         with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
             for _ in pool.map(write, tables.items()):
@@ -94,7 +95,12 @@ class LayerStore:
         version = version or self.current_version(layer)
         if version is None:
             raise FileNotFoundError(f"layer {layer!r} has no committed version in {self.root}")
-        return self.spark.read.parquet(self._table_path(layer, version, table))
+        return self.spark.read.parquet(self.table_path(layer, version, table))
+
+    def read_versions(self, layer: str, table: str, versions: list[str]) -> DataFrame:
+        """The rows that a table has in several versions, together."""
+        paths = [self.table_path(layer, version, table) for version in versions]
+        return self.spark.read.parquet(*paths)
 
     def read_all(self, layer: str, tables: list[str]) -> dict[str, DataFrame]:
         """Several tables, all from the same committed version."""

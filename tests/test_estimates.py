@@ -130,3 +130,13 @@ def test_top_products_keeps_a_share_of_exactly_one_percent(spark):
     raw = spark.createDataFrame([(k,) for k in keys], "sls_prd_key string")
     got = {r.product_number: r.est_lines for r in approx_top_products(raw).collect()}
     assert got == {"A": 3}
+
+
+def test_repurchase_scores_are_higher_for_buyers(spark):
+    import datetime as dt
+
+    folder, cutoff = data_dir("sf0.01"), dt.date(2023, 7, 1)
+    rows = jobs.customer_repurchase_scores(spark, folder, cutoff).collect()
+    by_bought = {b: [r.score for r in rows if r.bought is b] for b in (True, False)}
+    mean = {b: sum(v) / len(v) for b, v in by_bought.items()}
+    assert all(0 <= r.score <= 1 for r in rows) and mean[True] > mean[False]

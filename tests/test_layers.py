@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from conftest import data_dir
 from salesmith import jobs
 from salesmith.config import DEFAULT_AS_OF, DEFAULT_LOAD_TIME
-from salesmith.plans import audits, incremental, silver, warehouse
+from salesmith.plans import audits, incremental, loads, silver, warehouse
 from salesmith.sources.extracts import Extracts
 from salesmith.sources.schemas import BRONZE_SCHEMAS, TABLES
 from salesmith.sources.storage import LayerStore
@@ -246,30 +246,57 @@ def test_csv_ingest_handles_extract_quirks(spark, scratch):
         warehouse.ingest_csv(spark, scratch + "/bad.csv", "crm_prd_info").collect()
 
 
-def test_catalog_layers_tables_and_views(spark, scratch):
-    from salesmith.sources import catalog
+def test_layers_are_readable_by_name_and_refuse_long_text(spark, scratch):
+    folder, prefix = data_dir("odd"), "salesmith_test_"
+    store = LayerStore(spark, scratch + "/store")
 
-    prefix = "salesmith_test"
-    names = catalog.create_layers(spark, prefix, drop=True)
-    assert names == [f"{prefix}_bronze", f"{prefix}_silver", f"{prefix}_gold"]
-    catalog.create_bronze_tables(spark, prefix, scratch)
-    silver_tables = catalog.create_silver_tables(spark, prefix, scratch)
-    assert len(silver_tables) == 6
-    folder = data_dir("sf0.001")
+    def provision(source):
+        return warehouse.provision_layers(spark, source, store, DEFAULT_AS_OF, DEFAULT_LOAD_TIME,
+                                          prefix)
+
+    columns = {(r.layer, r.table_name, r.column_name): r for r in provision(folder).collect()}
+    assert len({key[:2] for key in columns}) == 15
+    name = columns[prefix + "bronze", "crm_cust_info", "cst_firstname"]
     raw = Extracts(spark, folder)
-    catalog.full_refresh(raw.locations, f"{prefix}_bronze.erp_loc_a101")
-    bronze = catalog.scan_table(spark, f"{prefix}_bronze.erp_loc_a101")
-    clean = silver.silver_locations(bronze, DEFAULT_LOAD_TIME)
-    catalog.full_refresh(clean, f"{prefix}_silver.erp_loc_a101")
-    catalog.full_refresh(clean, f"{prefix}_silver.erp_loc_a101")
-    stored = catalog.scan_table(spark, f"{prefix}_silver.erp_loc_a101")
-    assert bag(stored) == bag(clean)
-    stamped = catalog.stamp_load_time(raw.categories, DEFAULT_LOAD_TIME)
-    assert bag(stamped) == bag(silver.silver_categories(raw.categories, DEFAULT_LOAD_TIME))
-    catalog.publish_view(jobs.dim_products(spark, folder), "dim_products")
-    assert spark.sql("SELECT count(*) FROM dim_products").first()[0] == \
-        jobs.dim_products(spark, folder).count()
-    catalog.create_layers(spark, prefix, drop=True)
+    filled = raw.customers.where("cst_firstname is not null").count()
+    assert (name.position, name.data_type, name.max_length, name.filled) == (3, "string", 50, filled)
+    before = bag(spark.sql(f"SELECT * FROM {prefix}silver.erp_loc_a101"))
+    assert before == bag(jobs.silver_locations(spark, folder))
+    assert bag(spark.sql(f"SELECT * FROM {prefix}gold.dim_products")) == bag(
+        jobs.dim_products(spark, folder))
+
+    # A made-up country of 51 letters.
+    for table in TABLES:
+        rows = raw[table]
+        if table == "erp_loc_a101":
+            rows = rows.unionByName(spark.createDataFrame([("CU1", "x" * 51)], rows.schema))
+        rows.write.parquet(f"{scratch}/long/{table}.parquet")
+    with pytest.raises(Exception, match="over 50 characters"):
+        provision(scratch + "/long")
+    assert bag(spark.sql(f"SELECT * FROM {prefix}silver.erp_loc_a101")) == before
+
+
+def test_excess_spaces_are_cut(spark):
+    from salesmith.sources import catalog
+
+    rows = spark.createDataFrame([("ab" + " " * 60,), (None,), ("ab",)], "t string")
+    assert [r.t for r in catalog.limit_text(rows).collect()] == ["ab" + " " * 48, None, "ab"]
+
+
+def test_loads_are_applied_once_in_any_number_of_runs(spark, scratch):
+    folder = data_dir("odd")
+    lines, sent = jobs.silver_sales(spark, folder), jobs.clean_sales_loads(spark, folder)
+    store = LayerStore(spark, scratch)
+    loads.start_sales(store, lines)
+    loads.apply_sales_loads(store, sent.where("load_date < '2025-05-01'"))
+    # Lines written by a run that stopped before it reached the ledger.
+    loads._append(store, sent.drop("arrival_id"))
+    ledger = bag(loads.apply_sales_loads(store, sent))
+    assert ledger == bag(jobs.apply_sales_loads(spark, folder))
+    assert bag(loads.apply_sales_loads(store, sent)) == ledger
+    stored = loads.stored_sales(store)
+    assert bag(stored.select(*lines.columns)) == bag(lines.unionByName(sent.select(*lines.columns)))
+    assert bag(store.read(loads.BOOKS, "months")) == bag(loads._month_totals(stored))
 
 
 def test_uncommitted_version_is_never_read(spark, scratch):
