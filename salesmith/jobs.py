@@ -634,10 +634,13 @@ def build_gold(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF,
     return warehouse.build_gold(spark, store)
 
 
-def refresh_warehouse(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF,
-                      load_time: dt.datetime = DEFAULT_LOAD_TIME, root: str | None = None
+def refresh_warehouse(spark: SparkSession, folder: str, as_of: dt.date | None = None,
+                      load_time: dt.datetime | None = None, root: str | None = None
                       ) -> DataFrame:
-    """Raw extracts to silver, gold and both reports, every layer written."""
+    """Raw extracts to silver, gold and both reports, every layer written.
+
+    Without ``as_of`` and ``load_time`` the refresh is for today and now.
+    """
     return warehouse.refresh_warehouse(spark, folder, _store(spark, folder, root), as_of,
                                        load_time)
 

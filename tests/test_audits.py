@@ -33,3 +33,11 @@ def test_data_quality_scorecard(spark, name):
 def test_check_bronze_schema_accepts_the_extracts(spark):
     rows = jobs.check_bronze_schema(spark, data_dir("sf0.01")).collect()
     assert len(rows) == 32 and {r.status for r in rows} == {"ok"}
+
+
+def test_preview_of_chosen_keys_shows_all_their_versions(spark):
+    folder = data_dir("odd")
+    every = jobs.preview_validity(spark, folder).collect()
+    keys = sorted({r.prd_key for r in every if r.prd_key})[:3]
+    chosen = jobs.preview_validity(spark, folder, keys).collect()
+    assert rows_of(map(tuple, chosen)) == rows_of(tuple(r) for r in every if r.prd_key in keys)

@@ -26,7 +26,8 @@ def bag(df, drop=()):
 def test_refresh_warehouse_writes_every_layer(spark, scratch):
     folder = data_dir("sf0.001")
     counts = {(r.layer, r.table_name): r.row_count
-              for r in jobs.refresh_warehouse(spark, folder, root=scratch).collect()}
+              for r in jobs.refresh_warehouse(
+                  spark, folder, DEFAULT_AS_OF, DEFAULT_LOAD_TIME, scratch).collect()}
     assert len(counts) == 11
     store = LayerStore(spark, scratch)
     assert bag(store.read("silver", "crm_sales_details")) == bag(jobs.silver_sales(spark, folder))
