@@ -11,7 +11,6 @@ a passage that several articles share is still text.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
 
