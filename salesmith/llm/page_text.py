@@ -3,9 +3,9 @@
 Every element subtree of a page is hashed, and Spark counts per host on how
 many different pages a subtree occurs. Subtrees that recur across a host's
 pages are its template: menus, notices, footers. They are deleted, along with
-elements whose name or class says that they are no article text. Inside an
-``article`` or ``main`` element only such named elements go, because
-a passage that several articles share is still text.
+elements whose name or class says that they are no article text. This holds
+inside ``article`` and ``main`` elements too, where sites repeat notices and
+boxes. Single passages stay, because several articles may share them.
 """
 
 from __future__ import annotations
@@ -36,9 +36,9 @@ _INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img i
                     "s samp small span strike strong sub sup time tt u var wbr".split())
 _VOID = frozenset("area base br col embed hr input link meta param source track".split())
 _CONTENT = frozenset({"article", "main"})
-# Elements too common or too large to be a part of a template: whole pages, and
-# single passages, which several texts may share.
-_NO_CANDIDATE = frozenset("html body p h1 h2 h3 h4 h5 h6 li dd dt td th tr blockquote pre "
+# Elements too common or too large to be a part of a template: whole pages and
+# articles, and single passages, which several texts may share.
+_NO_CANDIDATE = frozenset("html body article main p h1 h2 h3 h4 h5 h6 li dd dt td th tr blockquote pre "
                           "figcaption".split())
 # Words in a class, id or role that name such parts of a page.
 _NAMED = re.compile(
@@ -64,6 +64,7 @@ class _Element:
     content: bool
     number: int
     parts: list[bytes] = field(default_factory=list)
+    has_text: bool = False
 
 
 @dataclass
@@ -71,7 +72,8 @@ class Page:
     """A page's text blocks and its subtrees.
 
     A block is its text, the numbers of the elements around it, and whether it
-    lies in an article. ``subtrees`` maps an element's number to its hash.
+    lies in an article. ``subtrees`` maps the number of an element with such
+    blocks to its hash.
     """
 
     blocks: list[tuple[str, tuple[int, ...], bool]] = field(default_factory=list)
@@ -103,13 +105,15 @@ def parse(html: str | None) -> Page:
             top = stack[-1]
             top.parts.append(text.encode("utf-8", "surrogatepass"))
             if not top.dropped:
+                top.has_text = True
                 page.blocks.append((text, tuple(e.number for e in stack), top.content))
 
     def close() -> None:
         done = stack.pop()
         digest = xxhash.xxh64_digest(b"\0".join([done.name.encode(), *done.parts]))
         stack[-1].parts.append(digest)
-        if not done.content and done.name not in _NO_CANDIDATE:
+        stack[-1].has_text |= done.has_text
+        if done.has_text and done.name not in _NO_CANDIDATE:
             page.subtrees[done.number] = int.from_bytes(digest, "big", signed=True)
 
     for markup in _MARKUP.finditer(html):
@@ -154,24 +158,32 @@ def host(url: str) -> Column:
     return F.lower(F.regexp_extract(F.coalesce(F.col(url), F.lit("")), r"://([^/?#]*)", 1))
 
 
+def _read(htmls: pd.Series) -> pd.DataFrame:
+    """A hash of each page's text, and its subtrees."""
+    rows = []
+    for page in map(parse, htmls):
+        text = page.text(set()).encode("utf-8", "surrogatepass")
+        rows.append((int.from_bytes(xxhash.xxh64_digest(text), "big", signed=True),
+                     sorted(set(page.subtrees.values()))))
+    return pd.DataFrame(rows, columns=["content", "subtrees"])
+
+
 def site_templates(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
     """The subtrees that recur across each host's pages: ``host`` and ``template``.
 
-    A page repeated exactly counts once. As a template subtree is on one page
+    Pages with the same text count once, so an article that is found under
+    several addresses is no template. As a template subtree is on one page
     in :data:`PAGE_SHARE`, a host has at most that many times as many of them as
     a page has elements.
     """
 
-    @F.pandas_udf("array<long>")
-    def subtrees(texts: pd.Series) -> pd.Series:
-        return pd.Series([sorted(set(parse(t).subtrees.values())) for t in texts])
-
-    distinct = pages.select(host(url).alias("host"), F.xxhash64(html).alias("page"),
-                            F.col(html).alias("html"))
-    found = (distinct.select("host", "page", F.explode(subtrees("html")).alias("subtree"))
+    reader = F.pandas_udf(_read, "content long, subtrees array<long>")
+    read = materialize(pages.select(host(url).alias("host"), reader(html).alias("read"))
+                       .select("host", "read.*"))
+    found = (read.select("host", "content", F.explode("subtrees").alias("subtree"))
              .distinct().groupBy("host", "subtree").agg(F.count("*").alias("n"))
              .where(F.col("n") >= MIN_PAGES))
-    sizes = distinct.select("host", "page").distinct().groupBy("host").agg(F.count("*").alias("pages"))
+    sizes = read.select("host", "content").distinct().groupBy("host").agg(F.count("*").alias("pages"))
     return (found.join(sizes, "host").where(F.col("n") * PAGE_SHARE >= F.col("pages"))
             .groupBy("host").agg(F.collect_list("subtree").alias("template")))
 

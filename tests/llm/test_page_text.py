@@ -42,3 +42,14 @@ def test_site_template_goes_and_repeated_article_text_stays(spark):
     assert texts[24] == "Licence\n4"
     assert texts[30] == texts[31] == ""
     assert main_text(pages.limit(0)).count() == 0
+
+
+def test_recurring_boxes_inside_an_article_go(spark):
+    """The box has no telling name or class; one article stands under several addresses."""
+    box = "<div><p>We use biscuits</p></div>"
+    rows = [(i, "http://a.org/", f"<main>{box}<div><p>Story {i}</p></div></main>") for i in range(4)]
+    rows += [(10 + i, "http://b.org/", f"<i>{i}</i><article><div><p>Same story</p></div></article>")
+             for i in range(4)]
+    found = main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    assert {r["page_id"]: r["text"] for r in found.collect()} == {
+        **{i: f"Story {i}" for i in range(4)}, **{10 + i: "Same story" for i in range(4)}}
