@@ -21,11 +21,9 @@ from pyspark.sql import functions as F
 
 from salesmith.config import materialize
 
-# A subtree belongs to the template if it is on so many different pages of the
-# host, and on at least one page in so many.
+# A subtree belongs to the template if it is on so many different pages of the host.
 MIN_PAGES = 3
-PAGE_SHARE = 50
-# Templates are broadcast if there are at most so many hosts' subtrees.
+# What pages lose is broadcast if it is at most so many subtrees.
 BROADCAST_SUBTREES = 1_000_000
 
 # Elements without article text.
@@ -158,6 +156,10 @@ def host(url: str) -> Column:
     return F.lower(F.regexp_extract(F.coalesce(F.col(url), F.lit("")), r"://([^/?#]*)", 1))
 
 
+def _page(url: str, html: str) -> Column:
+    return F.xxhash64(host(url), html)
+
+
 def _read(htmls: pd.Series) -> pd.DataFrame:
     """A hash of each page's text, and its subtrees."""
     rows = []
@@ -168,24 +170,27 @@ def _read(htmls: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["content", "subtrees"])
 
 
-def site_templates(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
-    """The subtrees that recur across each host's pages: ``host`` and ``template``.
+def page_subtrees(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
+    """The subtrees of every different page: ``host``, ``page``, ``content`` and ``subtree``.
 
-    Pages with the same text count once, so an article that is found under
-    several addresses is no template. As a template subtree is on one page
-    in :data:`PAGE_SHARE`, a host has at most that many times as many of them as
-    a page has elements.
+    ``page`` is a hash of the page with its host, ``content`` one of its text.
     """
+    read = F.pandas_udf(_read, "content long, subtrees array<long>")
+    return (pages.select(host(url).alias("host"), _page(url, html).alias("page"),
+                         read(html).alias("read"))
+            .select("host", "page", "read.content", F.explode("read.subtrees").alias("subtree"))
+            .distinct())
+
 
-    reader = F.pandas_udf(_read, "content long, subtrees array<long>")
-    read = materialize(pages.select(host(url).alias("host"), reader(html).alias("read"))
-                       .select("host", "read.*"))
-    found = (read.select("host", "content", F.explode("subtrees").alias("subtree"))
-             .distinct().groupBy("host", "subtree").agg(F.count("*").alias("n"))
-             .where(F.col("n") >= MIN_PAGES))
-    sizes = read.select("host", "content").distinct().groupBy("host").agg(F.count("*").alias("pages"))
-    return (found.join(sizes, "host").where(F.col("n") * PAGE_SHARE >= F.col("pages"))
-            .groupBy("host").agg(F.collect_list("subtree").alias("template")))
+def site_templates(subtrees: DataFrame) -> DataFrame:
+    """The ``host`` and ``subtree`` of what recurs across a host's pages.
+
+    Pages with the same text count once, so an article that is found under
+    several addresses is no template.
+    """
+    return (subtrees.select("host", "content", "subtree").distinct()
+            .groupBy("host", "subtree").agg(F.count("*").alias("n"))
+            .where(F.col("n") >= MIN_PAGES).select("host", "subtree"))
 
 
 def main_text(pages: DataFrame, url: str = "url", html: str = "html",
@@ -196,9 +201,10 @@ def main_text(pages: DataFrame, url: str = "url", html: str = "html",
     space, and blocks are joined in page order by line ends. A NULL page is
     empty; pages without an address share one host.
     """
-    templates = materialize(site_templates(pages, url, html))
-    subtrees = templates.agg(F.sum(F.size("template"))).first()[0] or 0
-    if subtrees <= BROADCAST_SUBTREES:
+    subtrees = materialize(page_subtrees(pages, url, html))
+    templates = materialize(subtrees.join(site_templates(subtrees), ["host", "subtree"])
+                            .groupBy("page").agg(F.collect_set("subtree").alias("template")))
+    if (templates.agg(F.sum(F.size("template"))).first()[0] or 0) <= BROADCAST_SUBTREES:
         templates = F.broadcast(templates)
 
     @F.pandas_udf("string")
@@ -206,6 +212,6 @@ def main_text(pages: DataFrame, url: str = "url", html: str = "html",
         return pd.Series([parse(h).text(set() if t is None else set(t))
                           for h, t in zip(htmls, found)], dtype="object")
 
-    hosted = pages.select(F.struct("*").alias("page"), host(url).alias("host"))
-    return (hosted.join(templates, "host", "left")
-            .select("page.*", text(F.col("page")[html], "template").alias(name)))
+    keyed = pages.select(F.struct("*").alias("row"), _page(url, html).alias("page"))
+    return (keyed.join(templates, "page", "left")
+            .select("row.*", text(F.col("row")[html], "template").alias(name)))

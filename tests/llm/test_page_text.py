@@ -53,3 +53,10 @@ def test_recurring_boxes_inside_an_article_go(spark):
     found = main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
     assert {r["page_id"]: r["text"] for r in found.collect()} == {
         **{i: f"Story {i}" for i in range(4)}, **{10 + i: "Same story" for i in range(4)}}
+
+
+def test_boxes_of_a_small_section_of_a_large_site_go(spark):
+    box = "<div><span>Section notice</span></div>"
+    rows = [(i, "http://a.org/", f"{box if i < 3 else ''}<p>Story {i}</p>") for i in range(400)]
+    found = main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    assert {r["page_id"]: r["text"] for r in found.collect()} == {i: f"Story {i}" for i in range(400)}
