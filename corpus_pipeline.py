@@ -40,10 +40,10 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every document in a training sequence."""
+    """Place every piece of every document, with its token ids, in a training sequence."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     pieces = packing.token_pieces(docs, path)
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")))
 
 
 STAGES = [

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from salesmith.llm import packing
 from tests.conftest import data_dir
 
@@ -65,3 +66,13 @@ def test_packed_documents_are_gapless_and_whole(spark):
 def test_empty_table(spark):
     documents = spark.createDataFrame([], "doc_id long, text string")
     assert packing.pack(packing.token_pieces(documents, TOKENIZER)).count() == 0
+
+
+def test_last_stage_keeps_all_token_ids(spark):
+    folder = data_dir("sf0.001")
+    documents = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").limit(20)
+    packed = corpus_pipeline.pack_sequences(spark, documents, folder).toPandas().sort_values("start")
+    plain = Tokenizer.from_file(TOKENIZER)
+    for row in documents.collect():
+        ids = plain.encode(row["text"] or "", add_special_tokens=False).ids + [2]
+        assert b"".join(packed["ids"][packed["doc_id"] == row["doc_id"]]) == np.array(ids, "<u4").tobytes()
