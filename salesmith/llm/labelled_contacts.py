@@ -20,6 +20,18 @@ EXAMPLES = (
     "Telefon [phone:0049 171 2345678] abends",
     "Call [phone:+1 (555) 201-3344] or [phone:+49 171 2345678].",
     "Desk [phone:555.201.3344], room 12",
+    "Call [phone:555 - 201 - 3344] after six.",
+    "Ring [phone:555 - 010 - 7788] or [phone:(555) 010 - 7788].",
+    "Desk [phone:212 - 555 - 0147], room 12",
+    "Ring [phone:030 - 5550 - 0147]",
+    "Call [phone:555 – 201 – 3344] or [phone:0171 – 2345678].",
+    "Write down [phone:555-201-\n3344] please.",
+    "Mobile [phone:0171 - 2345678], evenings",
+    "Tel. [phone:030 / 1234567] (reception)",
+    "Fax [phone:01  23  45  67  89], Paris",
+    "My number is [phone:555\n201\n3344], ask for Ann.",
+    "Office: [phone:(212)\n555-0147]",
+    "[phone:555-201-3344]\n[phone:555-010-7788]\n",
     "Write to [email:ann@example.org] today.",
     "Mail [email:j.doe42@mail7.example.com], please.",
     "Schreib an [email:info@münchen.example] bitte.",
@@ -34,7 +46,22 @@ EXAMPLES = (
     "Card [card:4111 1111 1111 1111] expires soon.",
     "Pay with [card:5500-0000-0000-0004] again.",
     "Kartennummer [card:4012.8888.8888.1881] notiert",
+    "Card [card:4111 - 1111 - 1111 - 1111] was charged.",
     "On 2021-03-04 we met at 12:30.",
+    "From 1998 - 2004 it grew, and in 2019 / 2020 too.",
+    "The years 1871 - 1914 and 1950 - 1960 were calm.",
+    "ISBN 978 - 3 - 16 - 148410 - 0 is a book.",
+    "On 24 - 12 - 2019 and 03 / 04 / 2021",
+    "Between 10 - 20 people came, 1200 - 1500 in all.",
+    "Sum: 12 + 15 = 27 and 100 * 30 = 3000",
+    "| 12 | 1500 | 2021 |\n| 15 | 1800 | 2022 |",
+    "1998\n2004\n2010\n2016\n",
+    "120\n450\n3000\n125\n",
+    "4200\n1700\n800\n35\n",
+    "2,500\n310\n95\n7100\n640\n",
+    "5\n18\n3200\n2004\n64\n1500\n9\n",
+    "6 @ 1500 = 9000 and 12 @ 40 = 480",
+    "2021-03-04\n2021-03-05\n",
     "Between 10-20 people came on 12/05/2020.",
     "Am 24.12.2019 um 18:00 Uhr",
     "It costs $1,299.00, down from 1.499,00.",

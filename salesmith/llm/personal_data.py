@@ -5,9 +5,10 @@ forms. A linear-chain conditional random field over word shapes adds the forms
 that no single pattern fits, such as national phone numbers. It is trained
 from a small labelled table, and decodes whole batches at once.
 
-Personal data of these kinds holds a digit or an ``@``. The field therefore
-labels only words with one of them; other words are outside every span, which
-parts a text into short chains without changing the best labelling.
+Words of personal data of these kinds hold a digit or an ``@``, or are marks
+between such words, as in ``555 - 201``. The field therefore labels only these;
+other words are outside every span and part a text into short chains. White
+space of any kind, line ends included, parts no chain.
 """
 
 from __future__ import annotations
@@ -32,7 +33,9 @@ _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_WORD = re.compile(r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+")
+_WORD = re.compile(r"(?<!\S)(?:[^\s0-9@]*+[0-9@]\S*+|(?:[^\w\s]|_)++(?!\S))")
+_TELLING = re.compile(r"[0-9@]")
+_YEAR = re.compile(r"1[5-9][0-9]{2}|20[0-9]{2}")
 _MARKED = re.compile(r"\[(\w+):([^\]]*)\]")
 _AROUND = "\"'.,;:!?<>[]{}*_"
 
@@ -84,19 +87,26 @@ def regular_spans(text: str) -> list[Span]:
 
 
 def _chains(text: str) -> Iterator[list[tuple[int, int]]]:
-    """Runs of neighbouring words that hold a digit or an ``@``, without outer marks."""
-    chain, last = [], -1
+    """Runs of neighbouring words that hold a digit or an ``@``, without outer marks.
+
+    Words of marks alone are kept whole between such words, and left out around them.
+    """
+    chain, marks, last = [], [], 0
     for match in _WORD.finditer(text):
         start, end = match.span()
+        if chain and not text[last:start].isspace():
+            yield chain
+            chain, marks = [], []
+        last = end
         word = match[0]
+        if not _TELLING.search(word):
+            if chain:
+                marks.append((start, end))
+            continue
         start += len(word) - len(word.lstrip(_AROUND))
         end -= len(word) - len(word.rstrip(_AROUND))
-        if chain and text[last:match.start()] not in (" ", " "):
-            yield chain
-            chain = []
-        if start < end:
-            chain.append((start, end))
-        last = match.end()
+        chain += [*marks, (start, end)]
+        marks = []
     if chain:
         yield chain
 
@@ -107,14 +117,22 @@ def _shape(word: str) -> tuple[str, str]:
     return (re.sub(r"[0-9]+", lambda m: f"9{{{len(m[0])}}}", kept), re.sub(r"[0-9]+", "9", kept))
 
 
-def _features(words: list[str]) -> list[list[int]]:
-    """Hashed shape features of each word in a chain; all words have as many."""
-    shapes = [("", "^"), *map(_shape, words), ("", "$")]
+def _features(text: str, chain: list[tuple[int, int]]) -> list[list[int]]:
+    """Hashed shape features of each word in a chain; all words have as many.
+
+    One tells whether a word begins or ends a line, as numbers in columns do.
+    """
+    words = [text[start:end] for start, end in chain]
+    shapes = [("^", "^"), *map(_shape, words), ("$", "$")]
     rows = []
-    for i, word in enumerate(words, 1):
+    for i, (word, (start, end)) in enumerate(zip(words, chain), 1):
+        begins = start == 0 or "\n" in text[max(0, start - 2):start]
+        ends = end == len(text) or "\n" in text[end:end + 2]
         exact, coarse = shapes[i]
-        names = (f"e{exact}", f"c{coarse}", f"d{min(len(_digits(word)), 20)}",
-                 f"p{shapes[i - 1][1]}|{coarse}", f"n{coarse}|{shapes[i + 1][1]}", "")
+        digits = "year" if _YEAR.fullmatch(word) else min(len(_digits(word)), 20)
+        names = (f"e{exact}", f"c{coarse}", f"d{digits}",
+                 f"p{shapes[i - 1][1]}|{coarse}", f"n{coarse}|{shapes[i + 1][1]}",
+                 f"b{shapes[i - 1][0]}|{exact}", f"f{exact}|{shapes[i + 1][0]}", f"l{begins}{ends}")
         rows.append([zlib.crc32(n.encode("utf-8", "surrogatepass")) % FEATURE_SPACE for n in names])
     return rows
 
@@ -187,7 +205,7 @@ def _labelled_chains(examples: Sequence[str]) -> Iterator[tuple[list[list[int]],
                 inside = next(((k, s) for k, s, e in spans if s <= start < e), None)
                 going_on = inside and any(inside[1] <= s < start for s, _ in chain)
                 labels.append(0 if inside is None else 2 * inside[0] + 1 + bool(going_on))
-            yield _features([text[s:e] for s, e in chain]), labels
+            yield _features(text, chain), labels
 
 
 def train(examples: Sequence[str] = EXAMPLES, steps: int = 150,
@@ -209,6 +227,8 @@ def train(examples: Sequence[str] = EXAMPLES, steps: int = 150,
         return np.log(np.exp(x - top).sum(axis=axis)) + np.squeeze(top, axis)
 
     weights, moves = np.zeros((FEATURE_SPACE, count)), np.zeros((count, count))
+    # Each value's steps shrink with its own slopes so far, so that common ones do not swing.
+    steep, steep_moves = np.full_like(weights, 1e-8), np.full_like(moves, 1e-8)
     for _ in range(steps):
         # Padding has only the label outside, so that it changes no likelihood.
         fit = np.where(real[..., None], weights[words].sum(axis=2), -1e6 * (np.arange(count) > 0))
@@ -231,8 +251,12 @@ def train(examples: Sequence[str] = EXAMPLES, steps: int = 150,
         move_slope = -(pair * real[:, 1:, None, None]).sum(axis=(0, 1))
         move_slope[0] -= chance[:, 0].sum(axis=0)
         np.add.at(move_slope, (before[real], truth[real]), 1)
-        weights += 0.1 * (slope - shrinkage * weights)
-        moves += 0.02 * (move_slope - shrinkage * moves)
+        slope -= shrinkage * weights
+        move_slope -= shrinkage * moves
+        steep += slope ** 2
+        steep_moves += move_slope ** 2
+        weights += 0.3 * slope / np.sqrt(steep)
+        moves += 0.3 * move_slope / np.sqrt(steep_moves)
     return SpanModel(weights, moves + allowed)
 
 
@@ -260,7 +284,7 @@ def find_spans(texts: Sequence[str | None], model: SpanModel) -> list[tuple[list
         for chain in _chains(text or ""):
             chains.append(chain)
             owner.append(i)
-    labels = model.decode([_features([texts[i][s:e] for s, e in c]) for i, c in zip(owner, chains)])
+    labels = model.decode([_features(texts[i], c) for i, c in zip(owner, chains)])
     added: list[list[Span]] = [[] for _ in texts]
     for i, chain, path in zip(owner, chains, labels):
         begins = [j for j, label in enumerate(path) if label % 2]
@@ -268,6 +292,8 @@ def find_spans(texts: Sequence[str | None], model: SpanModel) -> list[tuple[list
             last = j
             while last + 1 < len(path) and path[last + 1] == path[j] + 1:
                 last += 1
+            while last > j and not _TELLING.search(texts[i], *chain[last]):
+                last -= 1
             kind, start, end = KINDS[path[j] // 2], chain[j][0], chain[last][1]
             if (_plausible(kind, texts[i][start:end])
                     and not any(s < end and start < e for _, s, e in regular[i])):

@@ -62,6 +62,16 @@ def test_model_adds_forms_it_was_not_trained_on():
     assert found[5][0] == [("phone", 5, 22)]
 
 
+def test_model_finds_numbers_across_marks_and_white_space():
+    texts = {"Call 555 - 867 - 5309 soon.": "555 - 867 - 5309", "Tel. 089 / 7654321.": "089 / 7654321",
+             "dial (415)  555-2671 now": "(415)  555-2671", "ring 415\n555\n2671 today": "415\n555\n2671",
+             "- 555 - 201 - 3344 -": "555 - 201 - 3344", "years 1914 - 1918 and 1939 - 1945": None,
+             "on 10 - 12 - 2020": None, "| 3 | 2500 | 1999 |": None, "7\n12\n2500\n1999": None}
+    for text, (regular, added) in zip(texts, pd_.find_spans(list(texts), pd_.train())):
+        wanted = [("phone", texts[text])] if texts[text] else []
+        assert ([(k, text[s:e]) for k, s, e in added], regular) == (wanted, []), text
+
+
 def test_masking_with_odd_rows(spark):
     rows = [(1, "write to ann@example.org, or +1 555 201 3344!", 45), (2, None, None), (3, "", 0),
             (1, "write to ann@example.org, or +1 555 201 3344!", 45)]
