@@ -35,6 +35,8 @@ EXAMPLES = (
     "Write to [email:ann@example.org] today.",
     "Mail [email:j.doe42@mail7.example.com], please.",
     "Schreib an [email:info@münchen.example] bitte.",
+    "Ask [email:eve.b-jones_2+news@münchen.example] or [email:a_b.c-d@böb.example].",
+    "To [email:x-1.y-2.z_3@example.みんな] and [email:team.north-east@bücher.example]",
     "Contact [email:root@localhost] on that machine.",
     "From [email:böb@example.net] to [email:eve_1@example.net]",
     "The server is [ip:192.0.2.17] now.",

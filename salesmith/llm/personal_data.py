@@ -36,6 +36,7 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _WORD = re.compile(r"(?<!\S)(?:[^\s0-9@]*+[0-9@]\S*+|(?:[^\w\s]|_)++(?!\S))")
 _TELLING = re.compile(r"[0-9@]")
 _YEAR = re.compile(r"1[5-9][0-9]{2}|20[0-9]{2}")
+_BEFORE_AT = re.compile(r"\A[\w.%+-]++(?=@)")
 _MARKED = re.compile(r"\[(\w+):([^\]]*)\]")
 _AROUND = "\"'.,;:!?<>[]{}*_"
 
@@ -113,7 +114,7 @@ def _chains(text: str) -> Iterator[list[tuple[int, int]]]:
 
 def _shape(word: str) -> tuple[str, str]:
     """A word's shape with the length of each run of digits, and without."""
-    kept = re.sub(r"[^\W\d_]+", "x", word[:64])
+    kept = re.sub(r"[^\W\d_]+", "x", word)
     return (re.sub(r"[0-9]+", lambda m: f"9{{{len(m[0])}}}", kept), re.sub(r"[0-9]+", "9", kept))
 
 
@@ -121,8 +122,9 @@ def _features(text: str, chain: list[tuple[int, int]]) -> list[list[int]]:
     """Hashed shape features of each word in a chain; all words have as many.
 
     One tells whether a word begins or ends a line, as numbers in columns do.
+    All names before an ``@`` look alike, however long they are.
     """
-    words = [text[start:end] for start, end in chain]
+    words = [_BEFORE_AT.sub("x", text[start:end]) for start, end in chain]
     shapes = [("^", "^"), *map(_shape, words), ("$", "$")]
     rows = []
     for i, (word, (start, end)) in enumerate(zip(words, chain), 1):

@@ -72,6 +72,12 @@ def test_model_finds_numbers_across_marks_and_white_space():
         assert ([(k, text[s:e]) for k, s, e in added], regular) == (wanted, []), text
 
 
+def test_model_sees_the_domain_after_a_long_local_part():
+    for local in ("a" * 70, "ann.b-c_d." * 9 + "x", "a1." * 40 + "b"):
+        text = f"write to {local}@münchen.example today"
+        assert pd_.find_spans([text], pd_.train())[0][1] == [("email", 9, len(text) - 6)], local
+
+
 def test_masking_with_odd_rows(spark):
     rows = [(1, "write to ann@example.org, or +1 555 201 3344!", 45), (2, None, None), (3, "", 0),
             (1, "write to ann@example.org, or +1 555 201 3344!", 45)]
