@@ -68,3 +68,14 @@ def test_empty_tables_and_size_check(spark, monkeypatch):
     with pytest.raises(ValueError, match="in parts"):
         contamination.contamination(
             documents, spark.createDataFrame([(1, "long item")], "item_id long, text string"))
+
+
+def test_large_benchmark_gives_the_same_in_parts(spark, monkeypatch):
+    """The last text is hit by two items that may lie in different parts."""
+    texts = [*TEXTS, "short über item a a a " + "word " * 90 + "one two three"]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([*ITEMS, (7, "one two three"), (8, "item a")],
+                                      "item_id long, text string")
+    whole = contamination.contamination(documents, benchmark).orderBy("doc_id").collect()
+    monkeypatch.setattr(contamination, "MAX_BENCHMARK_BYTES", 80)
+    assert contamination.contamination(documents, benchmark).orderBy("doc_id").collect() == whole
