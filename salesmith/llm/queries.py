@@ -13,6 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmith.config import checkpoint_dir
 from salesmith.llm import (
     chat,
     contamination,
@@ -22,7 +23,10 @@ from salesmith.llm import (
     personal_data,
     sharding,
     simhash,
+    spelling,
+    token_counts,
     toxicity,
+    turn_repair,
     url_filter,
 )
 
@@ -35,6 +39,8 @@ URL_RULES = (
     url_filter.Rule("block", "net", "/fr/"),
 )
 SHARDS = 8
+# Documents with more tokens than this are reported as too long.
+TOKEN_LIMIT = 1024
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -151,3 +157,30 @@ def packed_pieces(spark: SparkSession, folder: str, tokenizer: str | None = None
     pieces = packing.token_pieces(table(spark, folder, "documents"), path)
     return packing.pack(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"),
                                       "doc_tokens"))
+
+
+def document_tokens(spark: SparkSession, folder: str, tokenizer: str | None = None,
+                    cache: str | None = None) -> DataFrame:
+    """How many tokens every document has, and which documents are over the limit.
+
+    ``tokenizer`` is a tokenizer file; by default the byte-level vocabulary in
+    the folder that TOKENIZER_DIR names. Counts are kept in ``cache``, by default
+    in the shared checkpoint folder, so that later runs encode new texts only.
+    """
+    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    counted = token_counts.count_tokens(table(spark, folder, "documents"), path,
+                                        cache or f"{checkpoint_dir(spark)}/token-counts")
+    return counted.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def repair_digests(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """The faults of conversations, their cheapest repairs, and digests of what these give."""
+    repaired = turn_repair.repair_conversations(turns, conversations)
+    lines = F.transform("repaired", lambda t: F.concat(t["role"], F.lit(":"), t["text"]))
+    return repaired.select("conv_id", "gaps", "blank", "duplicate", "truncated", "illegal", "cost",
+                           "audit", _sha256(F.array_join(lines, "\n")).alias("repaired_sha256"))
+
+
+def spelling_groups(words: DataFrame) -> DataFrame:
+    """The form and root of every word that is frequent and long enough, from all its occurrences."""
+    return spelling.spelling_variants(spelling.count_words(words))
