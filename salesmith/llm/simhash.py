@@ -135,6 +135,11 @@ def _links(nodes: np.ndarray, a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
     return _batch(len(moved), a=nodes[moved], b=nodes[root[moved]])
 
 
+def _bits(differences: np.ndarray) -> np.ndarray:
+    """Bits set in 64-bit numbers; of a signed number numpy would count those of its absolute value."""
+    return np.bitwise_count(differences.view(np.uint64))
+
+
 def _search_leaves(max_bits: int, leaf_size: int):
     """Link fingerprints inside leaves; pass on the leaves of nodes that go on elsewhere."""
 
@@ -160,7 +165,7 @@ def _search_leaves(max_bits: int, leaf_size: int):
                 at = at[leaf[at] == leaf[at + step]]
                 if not len(at):
                     break
-                near = at[np.bitwise_count(prints[at] ^ prints[at + step]) <= max_bits]
+                near = at[_bits(prints[at] ^ prints[at + step]) <= max_bits]
                 found_a.append(near)
                 found_b.append(near + step)
             yield _links(nodes, np.concatenate(found_a), np.concatenate(found_b))
@@ -191,8 +196,7 @@ def _compare_leaves(max_bits: int):
             for values in zip(*columns):
                 prints, nodes, others, other_nodes = (
                     np.frombuffer(v.as_py(), np.int64) for v in values)
-                a, b = np.nonzero(
-                    np.bitwise_count(prints[:, None] ^ others[None, :]) <= max_bits)
+                a, b = np.nonzero(_bits(prints[:, None] ^ others[None, :]) <= max_bits)
                 if len(a):
                     yield _links(np.concatenate([nodes, other_nodes]), a, b + len(prints)
                                  ).select(["a", "b"])

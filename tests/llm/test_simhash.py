@@ -44,20 +44,26 @@ def test_long_text_in_blocks(monkeypatch):
     assert simhash.simhash(text) == whole
 
 
+def signed(code: int) -> int:
+    """The signed 64-bit number with the bits of ``code``."""
+    return ((code + 2**63) & (2**64 - 1)) - 2**63
+
+
 def test_links_connect_what_brute_force_connects(spark):
     """Random codes, a dense family larger than a leaf, and pairs at exactly 4 and 5 bits."""
     rng = np.random.default_rng(1)
-    base = rng.integers(-2**62, 2**62, 60)
+    base = rng.integers(-2**63, 2**63, 60)
     codes = set(base.tolist())
     for code in base[:20].tolist():
         for flips in (1, 4, 5):
-            bits = rng.choice(63, flips, replace=False)
-            codes.add(code ^ int(sum(1 << int(b) for b in bits)))
+            bits = rng.choice(64, flips, replace=False)
+            bits[0] = 63 if flips == 4 and 63 not in bits else bits[0]  # the sign bit differs too
+            codes.add(signed(code ^ sum(1 << int(b) for b in bits)))
     family = int(base[30])
     codes |= {family ^ sum(1 << b for b in range(10) if i >> b & 1) for i in range(700)}
     codes = sorted(codes)
     array = np.array(codes, np.int64)
-    near = np.bitwise_count(array[:, None] ^ array[None]) <= 4
+    near = np.bitwise_count((array[:, None] ^ array[None]).view(np.uint64)) <= 4
     expected = slow_components(range(len(codes)), np.argwhere(np.triu(near, 1)).tolist())
     prints = spark.createDataFrame(list(zip(codes, range(len(codes)))), "fingerprint long, node long")
     for leaf_size in (8, 256):
