@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -278,6 +279,19 @@ def _digits_and_dots(text: str) -> str:
     return re.sub(r"[^0-9.]", "", text)
 
 
+def _covered(spans: list[Span]) -> tuple[list[int], list[int]]:
+    """Where the stretches that spans cover begin and end, in order and without overlaps."""
+    starts: list[int] = []
+    ends: list[int] = []
+    for _, start, end in sorted(spans, key=lambda s: s[1:]):
+        if ends and start < ends[-1]:
+            ends[-1] = max(ends[-1], end)
+        else:
+            starts.append(start)
+            ends.append(end)
+    return starts, ends
+
+
 def find_spans(texts: Sequence[str | None], model: SpanModel) -> list[tuple[list[Span], list[Span]]]:
     """Regular and added spans of each text; added ones overlap no others."""
     regular = [regular_spans(t or "") for t in texts]
@@ -287,6 +301,7 @@ def find_spans(texts: Sequence[str | None], model: SpanModel) -> list[tuple[list
             chains.append(chain)
             owner.append(i)
     labels = model.decode([_features(texts[i], c) for i, c in zip(owner, chains)])
+    covered = [_covered(spans) for spans in regular]
     added: list[list[Span]] = [[] for _ in texts]
     for i, chain, path in zip(owner, chains, labels):
         begins = [j for j, label in enumerate(path) if label % 2]
@@ -297,8 +312,10 @@ def find_spans(texts: Sequence[str | None], model: SpanModel) -> list[tuple[list
             while last > j and not _TELLING.search(texts[i], *chain[last]):
                 last -= 1
             kind, start, end = KINDS[path[j] // 2], chain[j][0], chain[last][1]
+            starts, ends = covered[i]
+            before = bisect_left(starts, end)  # the last of these alone can reach the span
             if (_plausible(kind, texts[i][start:end])
-                    and not any(s < end and start < e for _, s, e in regular[i])):
+                    and not (before and ends[before - 1] > start)):
                 added[i].append((kind, start, end))
     return list(zip(regular, added))
 

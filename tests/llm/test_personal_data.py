@@ -89,3 +89,15 @@ def test_masking_with_odd_rows(spark):
     assert pd_.mask_personal_data(documents.limit(0)).count() == 0
     found = documents.select(pd_.personal_data().alias("f")).select("f.*").distinct().collect()
     assert {tuple(r["regular"]) for r in found} == {(), ("email:9:24", "phone:29:44")}
+
+
+def test_added_spans_stay_clear_of_all_others():
+    """Overlapping and touching spans, found by bisection."""
+    rng = np.random.default_rng(2)
+    for _ in range(300):
+        spans = [("ip", int(s), int(s + n)) for s, n in rng.integers(1, 12, (6, 2)) * (5, 1)]
+        starts, ends = pd_._covered(spans)
+        assert all(a < b for a, b in zip(starts, ends)) and all(
+            e <= s for e, s in zip(ends, starts[1:]))
+        assert {i for s, e in zip(starts, ends) for i in range(s, e)} == {
+            i for _, s, e in spans for i in range(s, e)}
