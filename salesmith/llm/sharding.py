@@ -82,7 +82,8 @@ def deal(documents: DataFrame, group: Column, shards: int, key: str = "doc_id",
 
     ``group`` is an expression whose equal values link documents; NULL links
     none. Shard sizes differ by one row at most. Rows that repeat a key stay
-    apart, and a NULL key is dealt like any other.
+    apart, and a NULL key is dealt like any other. Columns of the names ``shard``
+    and ``slot`` are replaced.
     """
     rows = documents.withColumn("_group", group)
     sizes = rows.where("_group is not null").groupBy("_group").agg(F.count("*").alias("_n"))
@@ -100,7 +101,8 @@ def deal(documents: DataFrame, group: Column, shards: int, key: str = "doc_id",
     numbered = number_rows(laid, order, "_place")
     total = max(1, numbered.rows)
     shard = F.expr(f"(_place - 1) * {shards} div {total}")
-    begin = F.expr(f"(shard * {total} + {shards - 1}L) div {shards}")
+    begin = F.expr(f"(shard * {total}L + {shards - 1}L) div {shards}")
+    kept = [c for c in documents.columns if c not in ("shard", "slot")]
     return (numbered.df.withColumn("shard", shard.cast("int"))
             .withColumn("slot", (F.col("_place") - 1 - begin).cast("long"))
-            .select(*documents.columns, "shard", "slot"))
+            .select(*kept, "shard", "slot"))

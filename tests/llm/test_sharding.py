@@ -45,3 +45,8 @@ def test_propagation_gathers_linked_documents_within_quotas(spark):
     parted = sum(len({r["shard"] for r in placed if r["group"] == g}) > 1 for g in range(400))
     sizes = Counter(r["shard"] for r in placed)
     assert parted < 200 and max(sizes.values()) < 1.3 * min(sizes.values())
+
+
+def test_clashing_columns_are_replaced(spark):
+    frame = spark.createDataFrame([(1, "a", 9), (2, "a", 9)], "doc_id long, text string, shard int")
+    assert sharding.deal(frame, F.col("text"), 2).columns == ["doc_id", "text", "shard", "slot"]
