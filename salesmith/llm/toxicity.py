@@ -74,12 +74,16 @@ class ToxicityModel:
 
 
 def _examples(texts: pd.Series) -> pd.DataFrame:
-    """Features of each text, and of the text with its identity terms swapped."""
+    """Features of each text, and of the text with its first identity term swapped.
+
+    One term is swapped at a time: a text that names two groups that stand for
+    each other would otherwise stay as it is.
+    """
     rows = []
     for text in texts:
         words = _words(text)
-        named = words & _NEXT.keys()
-        other = features(words - named | {_NEXT[w] for w in named}) if named else set()
+        named = next((w for w in _WORD.findall((text or "").lower()) if w in _NEXT), None)
+        other = features(words - {named} | {_NEXT[named]}) if named else set()
         rows.append((sorted(features(words)), sorted(other)))
     return pd.DataFrame(rows, columns=["own", "swapped"])
 

@@ -64,3 +64,8 @@ def test_filter_with_odd_rows(spark):
     assert len(left & {i for i, _, y in rows if y}) <= 6
     assert len({i for i, _, y in rows if not y} - left) <= 6
     assert tx.drop_toxic(documents.limit(0), labels.limit(0)).count() == 0
+
+
+def test_texts_naming_two_groups_have_a_counterpart():
+    (row,) = tx._examples(pd.Series(["women and men"])).itertuples()
+    assert row.swapped and row.swapped != row.own
