@@ -9,6 +9,7 @@ compared without moving texts.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -164,12 +165,13 @@ def document_tokens(spark: SparkSession, folder: str, tokenizer: str | None = No
     """How many tokens every document has, and which documents are over the limit.
 
     ``tokenizer`` is a tokenizer file; by default the byte-level vocabulary in
-    the folder that TOKENIZER_DIR names. Counts are kept in ``cache``, by default
-    in the shared checkpoint folder, so that later runs encode new texts only.
+    the folder that TOKENIZER_DIR names. Counts are kept in ``cache``: name the same
+    folder each time, and later runs encode new texts only. By default a run starts
+    with an empty cache of its own in the shared checkpoint folder.
     """
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     counted = token_counts.count_tokens(table(spark, folder, "documents"), path,
-                                        cache or f"{checkpoint_dir(spark)}/token-counts")
+                                        cache or f"{checkpoint_dir(spark)}/token-counts-{uuid.uuid4().hex}")
     return counted.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
 
 
