@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmith.config import DEFAULT_AS_OF, DEFAULT_LOAD_TIME
-from salesmith.plans import (analytics, audits, customers, gold, incremental, loads, orders,
-                             reports, silver, versions, warehouse)
+from salesmith.plans import (analytics, audits, customers, gold, incremental, live_reports, loads,
+                             orders, reports, silver, versions, warehouse)
 from salesmith.sources.extracts import Extracts
 from salesmith.sources.schemas import TABLES
 from salesmith.sources.storage import LayerStore, new_version, scratch_root
@@ -391,6 +391,27 @@ def apply_sales_loads(spark: SparkSession, folder: str,
     return loads.apply_sales_loads(store, clean_sales_loads(spark, folder, load_time))
 
 
+def update_reports_by_load(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF,
+                           load_time: dt.datetime = DEFAULT_LOAD_TIME, root: str | None = None
+                           ) -> DataFrame:
+    """Keep both reports current with the daily loads; returns the ratings after each load.
+
+    Given the same ``root`` again, only loads not applied yet are added.
+    """
+    store = LayerStore(spark, root or f"{scratch_root(spark, 'reports', folder)}/{new_version()}")
+    star = _star(spark, folder, as_of, load_time)
+
+    def with_lines(lines: DataFrame) -> gold.Star:
+        fact = gold.fact_sales(lines, star.products, star.customers, also=["load_date"])
+        return gold.Star(star.customers, star.products, fact)
+
+    if not store.current_version(live_reports.BOOKS):
+        extract = _lines(spark, folder, load_time).withColumn("load_date", F.lit(None).cast("date"))
+        live_reports.update_reports(store, with_lines(extract), as_of)
+    return live_reports.update_reports(
+        store, with_lines(clean_sales_loads(spark, folder, load_time)), as_of)
+
+
 # --- single customers ---------------------------------------------------------------
 
 def customer_history(spark: SparkSession, folder: str,

@@ -8,6 +8,7 @@ the fact is always rebuilt together with both dimensions.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -78,11 +79,12 @@ def dim_products(products: DataFrame, categories: DataFrame) -> Numbered:
 
 
 def fact_sales(sales: DataFrame, products: Numbered, customers: Numbered,
-               broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
+               broadcast_bytes: int = BROADCAST_BYTES, also: Sequence[str] = ()) -> DataFrame:
     """Order lines with both surrogate keys; unmatched lines keep NULL keys.
 
     Each dimension is broadcast when its proven size allows, otherwise
-    joined by a shuffle with its hot keys salted.
+    joined by a shuffle with its hot keys salted. Columns of ``sales`` named in
+    ``also`` stay as they are.
     """
     prod = products.df.select("product_key", "product_number")
     cust = customers.df.select("customer_key", "customer_id")
@@ -99,7 +101,7 @@ def fact_sales(sales: DataFrame, products: Numbered, customers: Numbered,
         F.col("sls_due_dt").alias("due_date"),
         F.col("sls_sales").alias("sales_amount"),
         F.col("sls_quantity").alias("quantity"),
-        F.col("sls_price").alias("price"))
+        F.col("sls_price").alias("price"), *also)
 
 
 @dataclass
