@@ -638,6 +638,14 @@ def provision_layers(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_
     return warehouse.provision_layers(spark, folder, store, as_of, load_time)
 
 
+def rebuild_layers(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF,
+                   load_time: dt.datetime = DEFAULT_LOAD_TIME, prefix: str = "live_",
+                   recreate: bool = False, root: str | None = None) -> DataFrame:
+    """Set up the layers with gold as permanent views over silver, and refresh the sales tables."""
+    store = LayerStore(spark, root or f"{scratch_root(spark, 'rebuilt', folder)}/{new_version()}")
+    return warehouse.rebuild_layers(spark, folder, store, as_of, load_time, prefix, recreate)
+
+
 def load_silver(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF,
                 load_time: dt.datetime = DEFAULT_LOAD_TIME, root: str | None = None
                 ) -> DataFrame:

@@ -8,13 +8,11 @@ table is pointed at them, so that SQL users never see a half-written table.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from salesmith.functions.dates import timestamp_lit
+from salesmith.sources.storage import LayerStore
 
 LAYERS = ("bronze", "silver", "gold")
 TEXT_LENGTH = 50
@@ -76,22 +74,43 @@ def filled_columns(spark: SparkSession, layer: str, table: str, text_length: int
     return counted.select(F.explode(F.array(*columns)).alias("column")).select("column.*")
 
 
-def scan_table(spark: SparkSession, name: str) -> DataFrame:
-    """A whole catalog table or view."""
-    return spark.table(name)
+def full_refresh(spark: SparkSession, store: LayerStore, tables: dict[str, DataFrame],
+                 text_length: int = TEXT_LENGTH) -> None:
+    """Replace all rows of declared tables; columns are matched by position.
 
+    The tables keep their column names, types and text limit. All new rows are
+    written before the first table shows any, so rows that a type or the limit
+    refuses leave every table as it was. A session that has read a table before
+    sees its old rows until it runs ``REFRESH TABLE``.
+    """
+    typed = {}
+    for name, df in tables.items():
+        declared = spark.table(name).schema.fields
+        if len(declared) != len(df.columns):
+            raise ValueError(f"{name} has {len(declared)} columns, not {len(df.columns)}")
+        typed[name] = limit_text(df.toDF(*[f.name for f in declared]).select(
+            *[F.col(f.name).cast(f.dataType).alias(f.name) for f in declared]), text_length)
+    version = store.publish("refreshes", typed)
+    for name in tables:
+        publish_table(spark, name, store.table_path("refreshes", version, name), text_length)
 
-def stamp_load_time(df: DataFrame, at: dt.datetime) -> DataFrame:
-    """Add ``dwh_create_date``: one instant for every row of a load."""
-    return df.withColumn("dwh_create_date", timestamp_lit(at))
 
+def publish_view(spark: SparkSession, name: str, query: str) -> None:
+    """Give a query a name that every session can read; it shows its tables' current rows."""
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
 
-def full_refresh(df: DataFrame, table: str) -> None:
-    """Replace a table's rows, matching columns by position like an
-    ``INSERT ... SELECT``; the table keeps its declared schema."""
-    df.write.insertInto(table, overwrite=True)
 
+def clear_layers(spark: SparkSession, prefix: str = "") -> None:
+    """Drop every table and view in the databases of the three layers, and nothing else.
 
-def publish_view(df: DataFrame, name: str) -> None:
-    """Expose a query under a name for SQL users of this session."""
-    df.createOrReplaceTempView(name)
+    Only names go: the tables' files belong to the layer store and stay. A table
+    whose files would go with it stops the call before anything is dropped.
+    """
+    found = [(f"`{prefix}{layer}`.`{t.name}`", t.tableType) for layer in LAYERS
+             if spark.catalog.databaseExists(prefix + layer)
+             for t in spark.catalog.listTables(prefix + layer) if not t.isTemporary]
+    owning = [name for name, kind in found if kind == "MANAGED"]
+    if owning:
+        raise ValueError(f"dropping these tables would delete their files: {', '.join(owning)}")
+    for name, kind in found:
+        spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {name}")
