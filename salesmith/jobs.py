@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmith.config import DEFAULT_AS_OF, DEFAULT_LOAD_TIME
-from salesmith.plans import (analytics, audits, customers, gold, incremental, live_reports, loads,
-                             orders, reports, silver, versions, warehouse)
+from salesmith.plans import (analytics, audits, cube, customers, gold, incremental, live_reports,
+                             loads, orders, reports, silver, versions, warehouse)
 from salesmith.sources.extracts import Extracts
 from salesmith.sources.schemas import TABLES
 from salesmith.sources.storage import LayerStore, new_version, scratch_root
@@ -412,6 +412,13 @@ def update_reports_by_load(spark: SparkSession, folder: str, as_of: dt.date = DE
         store, with_lines(clean_sales_loads(spark, folder, load_time)), as_of)
 
 
+def build_sales_cube(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF,
+                     load_time: dt.datetime = DEFAULT_LOAD_TIME, root: str | None = None) -> DataFrame:
+    """Sales, orders and customers for every combination of year, country, category and age group."""
+    store = LayerStore(spark, root or f"{scratch_root(spark, 'cube', folder)}/{new_version()}")
+    return cube.build_sales_cube(store, _star(spark, folder, as_of, load_time), as_of)
+
+
 # --- single customers ---------------------------------------------------------------
 
 def customer_history(spark: SparkSession, folder: str,
