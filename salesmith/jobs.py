@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmith.config import DEFAULT_AS_OF, DEFAULT_LOAD_TIME
-from salesmith.plans import (analytics, audits, cube, customers, gold, incremental, live_reports,
-                             loads, orders, reports, silver, versions, warehouse)
+from salesmith.plans import (analytics, audits, cube, customers, gates, gold, incremental,
+                             live_reports, loads, orders, persons, reports, silver, versions,
+                             warehouse)
 from salesmith.sources.extracts import Extracts
 from salesmith.sources.schemas import TABLES
 from salesmith.sources.storage import LayerStore, new_version, scratch_root
@@ -391,6 +392,20 @@ def apply_sales_loads(spark: SparkSession, folder: str,
     return loads.apply_sales_loads(store, clean_sales_loads(spark, folder, load_time))
 
 
+def gate_sales_loads(spark: SparkSession, folder: str, load_time: dt.datetime = DEFAULT_LOAD_TIME,
+                     max_bad_pct: int = 5, root: str | None = None) -> DataFrame:
+    """Take in daily loads with few bad lines and hold back the others; returns the ledger.
+
+    Given the same ``root`` again, only loads not judged yet are looked at.
+    """
+    store = LayerStore(spark, root or f"{scratch_root(spark, 'gate', folder)}/{new_version()}")
+    sent = Extracts(spark, folder).sales_loads
+    if not store.current_version(gates.BOOKS):
+        gates.start_gate(store, _lines(spark, folder, load_time), sent)
+    return gates.gate_loads(store, sent, silver_customers(spark, folder, load_time),
+                            silver_products(spark, folder, load_time), load_time, max_bad_pct)
+
+
 def update_reports_by_load(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF,
                            load_time: dt.datetime = DEFAULT_LOAD_TIME, root: str | None = None
                            ) -> DataFrame:
@@ -427,6 +442,14 @@ def customer_history(spark: SparkSession, folder: str,
     return customers.customer_history(Extracts(spark, folder).customers, load_time)
 
 
+def unify_customers(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF,
+                    load_time: dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:
+    """People who hold one or several customer ids, with all their orders."""
+    return persons.unify_customers(
+        _star(spark, folder, as_of, load_time), silver_customers(spark, folder, load_time),
+        _lines(spark, folder, load_time))
+
+
 def recommend_products(spark: SparkSession, folder: str, n: int = 5, min_orders: int = 10,
                        load_time: dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:
     """For each customer, the ``n`` products most often bought with one they own."""

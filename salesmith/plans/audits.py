@@ -488,23 +488,28 @@ def report_reconciliation(star: Star, customer_report: DataFrame, product_report
                          F.col("expected").eqNullSafe(F.col("actual")).alias("matches"))
 
 
-def duplicate_customer_candidates(star: Star) -> DataFrame:
-    """Pairs of different customer ids with the same normalized names and birth date.
-
-    Ids are first reduced to distinct (id, birth date, names) rows; pairs are
-    then formed by an equality join on the whole match key, so only
-    customers that truly match meet.
-    """
+def matchable_customers(star: Star) -> DataFrame:
+    """Distinct (customer id, birth date, normalized names) of customers who have them all."""
     def norm(c: str) -> Column:
         stripped = F.regexp_replace(F.col(c), r"(?U)^\s+|\s+$", "")
         return F.lower(stripped)
 
-    base = (star.customers.df
+    return (star.customers.df
             .where(F.col("customer_id").isNotNull() & F.col("first_name").isNotNull()
                    & F.col("last_name").isNotNull() & F.col("birth_date").isNotNull())
             .select("customer_id", "birth_date", norm("first_name").alias("first_name"),
                     norm("last_name").alias("last_name"))
             .distinct())
+
+
+def duplicate_customer_candidates(star: Star) -> DataFrame:
+    """Pairs of different customer ids with the same normalized names and birth date.
+
+    Ids are first reduced to distinct (id, birth date, names) rows; pairs are
+    then formed by an equality join on the whole match key, so only
+    customers that truly match meet.
+    """
+    base = matchable_customers(star)
     a, b = base.alias("a"), base.alias("b")
     cond = ((F.col("a.birth_date") == F.col("b.birth_date"))
             & (F.col("a.first_name") == F.col("b.first_name"))
