@@ -1,6 +1,9 @@
 """Main text of made-up pages."""
 
-from salesmith.llm.page_text import main_text, parse
+from collections import Counter
+
+from salesmith.llm.page_text import host, main_text, parse
+from tests.conftest import data_dir
 
 NAV = "<nav><ul><li><a href='/x'>Home</a></li><li>News</li></ul></nav>"
 
@@ -60,3 +63,27 @@ def test_boxes_of_a_small_section_of_a_large_site_go(spark):
     rows = [(i, "http://a.org/", f"{box if i < 3 else ''}<p>Story {i}</p>") for i in range(400)]
     found = main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
     assert {r["page_id"]: r["text"] for r in found.collect()} == {i: f"Story {i}" for i in range(400)}
+
+
+def test_passages_that_few_articles_share_stay(spark):
+    """Three of 60 articles quote the same text, each after another number of paragraphs."""
+    quote = "<div><p>As the law says</p></div>"
+    rows = [(i, "http://a.org/", f"<article>{'<p>x</p>' * i}{'<div>y</div>' * i}"
+                                 f"{quote if i < 3 else ''}<p>Story {i}</p></article>", "old")
+            for i in range(60)]
+    found = main_text(spark.createDataFrame(rows, "page_id long, url string, html string, text string"))
+    assert found.columns == ["page_id", "url", "html", "text"]
+    texts = {r["page_id"]: r["text"] for r in found.collect()}
+    assert all("As the law says" in texts[i] for i in range(3))
+
+
+def test_the_template_alone_leaves_the_article(spark):
+    """On stored pages, what a site repeats is all that stands beside its articles."""
+    pages = spark.read.parquet(data_dir("sf0.01") + "/pages.parquet")
+    named = {r["page_id"]: (r["host"], r["text"])
+             for r in main_text(pages).withColumn("host", host("url")).collect()}
+    alone = {r["page_id"]: r["text"] for r in main_text(pages, by_name=False).collect()}
+    sizes = Counter(site for site, _ in named.values())
+    large = [i for i, (site, _) in named.items() if sizes[site] >= 5]
+    assert len(large) > len(named) / 2
+    assert [i for i in large if alone[i] != named[i][1]] == []
