@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmith.config import DEFAULT_AS_OF, DEFAULT_LOAD_TIME
-from salesmith.plans import (analytics, audits, cube, customers, gates, gold, incremental,
-                             live_reports, loads, orders, persons, reports, silver, versions,
+from salesmith.plans import (analytics, audits, cube, customers, deliveries, gates, gold,
+                             incremental, live_reports, loads, orders, persons, reports, silver, versions,
                              warehouse)
 from salesmith.sources.extracts import Extracts
 from salesmith.sources.schemas import TABLES
@@ -392,6 +392,18 @@ def apply_sales_loads(spark: SparkSession, folder: str,
     return loads.apply_sales_loads(store, clean_sales_loads(spark, folder, load_time))
 
 
+def take_delivery(spark: SparkSession, folder: str, root: str, as_of: dt.date = DEFAULT_AS_OF,
+                  load_time: dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:
+    """Take the extracts in ``folder`` as the next full delivery to the silver tables in ``root``.
+
+    Only rows that changed since the last delivery are cleaned. Returns how many
+    rows each table lost and gained.
+    """
+    extracts = Extracts(spark, folder)
+    return deliveries.take_delivery(LayerStore(spark, root), {t: extracts[t] for t in TABLES}, as_of,
+                                    load_time)
+
+
 def gate_sales_loads(spark: SparkSession, folder: str, load_time: dt.datetime = DEFAULT_LOAD_TIME,
                      max_bad_pct: int = 5, root: str | None = None) -> DataFrame:
     """Take in daily loads with few bad lines and hold back the others; returns the ledger.

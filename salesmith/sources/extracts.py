@@ -29,6 +29,13 @@ class Extracts:
         self.folder = folder
         self._frames: dict[str, DataFrame] = {}
 
+    @classmethod
+    def of(cls, spark: SparkSession, frames: dict[str, DataFrame]) -> Extracts:
+        """Extracts that are at hand already, by table name."""
+        found = cls(spark, "")
+        found._frames = dict(frames)
+        return found
+
     def __getitem__(self, table: str) -> DataFrame:
         if table not in TABLES:
             raise KeyError(f"unknown extract {table!r}")
