@@ -6,6 +6,7 @@ import io
 from pyspark.sql import functions as F
 
 from salesmith.operators.joins import lookup
+from salesmith.plans import customers
 
 
 def plan(df) -> str:
@@ -25,3 +26,16 @@ def test_millions_of_keys_are_not_broadcast(spark):
         assert "Broadcast" not in plan(lookup(lines, keys, "k", "id", right_rows=5_000_000))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_suggestions_look_only_at_the_best_partners(spark):
+    """Customer 1 owns the two best partners of A, so the third and fourth are suggested."""
+    lines = spark.createDataFrame([(1, p) for p in "ABC"] + [(2, "A")], "sls_cust_id long, sls_prd_key string")
+    pairs = spark.createDataFrame([("A", p, s, 0.0) for p, s in zip("BCDEFGH", (.9, .8, .7, .6, .5, .4, .3))],
+                                  "product_a string, product_b string, confidence_ab double, confidence_ba double")
+    known = spark.createDataFrame([(1,), (2,)], "cst_id long")
+    products = spark.createDataFrame([(p,) for p in "ABCDEFGH"], "prd_key string")
+    found = customers.recommend_products(known, products, lines, pairs, n=2)
+    assert "place" in plan(found)
+    rows = sorted((r.customer_id, r.rank, r.product_number, r.because_of) for r in found.collect())
+    assert rows == [(1, 1, "D", "A"), (1, 2, "E", "A"), (2, 1, "B", "A"), (2, 2, "C", "A")]
