@@ -5,8 +5,10 @@ import io
 
 from pyspark.sql import functions as F
 
+from salesmith import jobs
 from salesmith.operators.joins import lookup
 from salesmith.plans import customers
+from tests.conftest import data_dir
 
 
 def plan(df) -> str:
@@ -28,6 +30,13 @@ def test_millions_of_keys_are_not_broadcast(spark):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+def test_customer_report_groups_lines_by_one_number(spark):
+    """Text attributes would be shuffled with every line."""
+    report = plan(jobs.report_customers(spark, data_dir("sf0.001")))
+    shuffles = [line for line in report.splitlines() if "Exchange hashpartitioning" in line]
+    assert not [line for line in shuffles if "customer_name" in line and "order_number" in line]
+
+
 def test_suggestions_look_only_at_the_best_partners(spark):
     """Customer 1 owns the two best partners of A, so the third and fourth are suggested."""
     lines = spark.createDataFrame([(1, p) for p in "ABC"] + [(2, "A")], "sls_cust_id long, sls_prd_key string")
