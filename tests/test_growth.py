@@ -37,6 +37,12 @@ def test_customer_report_groups_lines_by_one_number(spark):
     assert not [line for line in shuffles if "customer_name" in line and "order_number" in line]
 
 
+def test_product_report_groups_lines_by_one_number(spark):
+    report = plan(jobs.report_products(spark, data_dir("sf0.001")))
+    shuffles = [line for line in report.splitlines() if "Exchange hashpartitioning" in line]
+    assert not [line for line in shuffles if "product_name" in line and "order_number" in line]
+
+
 def test_suggestions_look_only_at_the_best_partners(spark):
     """Customer 1 owns the two best partners of A, so the third and fourth are suggested."""
     lines = spark.createDataFrame([(1, p) for p in "ABC"] + [(2, "A")], "sls_cust_id long, sls_prd_key string")
