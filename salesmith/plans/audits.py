@@ -13,7 +13,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmith.config import materialize
 from salesmith.functions import amounts, codes, dates
+from salesmith.operators.joins import lookup
+from salesmith.operators.keys import Numbered
 from salesmith.operators.ordering import close_validity
 from salesmith.plans import silver
 from salesmith.plans.gold import Star
@@ -218,22 +221,25 @@ def sales_amount_repairs(raw: DataFrame) -> DataFrame:
 def bad_sales_reasons(raw: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Raw lines with ``reasons``: why each cannot be loaded cleanly (may be empty).
 
-    Customer ids and product numbers are checked against their distinct
-    sets, so a repeated key never multiplies a line.
+    The unknown customer ids and product numbers are found first. They are few as a rule,
+    and then the lines needn't be shuffled to be marked.
     """
-    known_customers = (customers.select(F.col("cst_id").alias("_known_cst"))
-                       .where(F.col("_known_cst").isNotNull()).distinct())
-    known_products = (products.select(F.col("prd_key").alias("_known_prd"))
-                      .where(F.col("_known_prd").isNotNull()).distinct())
+    def unknown(column: str, known: DataFrame, key: str, name: str) -> Numbered:
+        ids = raw.select(F.col(column).alias(name)).where(F.col(name).isNotNull()).distinct()
+        found = materialize(ids.join(known.select(key), F.col(name) == F.col(key), "left_anti"))
+        return Numbered(found, found.count())
+
+    no_customer = unknown("sls_cust_id", customers, "cst_id", "_no_cst")
+    no_product = unknown("sls_prd_key", products, "prd_key", "_no_prd")
     s, q, p = F.col("sls_sales"), F.col("sls_quantity"), F.col("sls_price")
-    flagged = (raw.join(known_customers, F.col("sls_cust_id") == F.col("_known_cst"), "left")
-               .join(known_products, F.col("sls_prd_key") == F.col("_known_prd"), "left"))
+    flagged = lookup(lookup(raw, no_customer.df, "sls_cust_id", "_no_cst", right_rows=no_customer.rows),
+                     no_product.df, "sls_prd_key", "_no_prd", right_rows=no_product.rows)
     reasons = F.array_compact(F.array(
         F.when(dates.parse_yyyymmdd("sls_order_dt").isNull(), F.lit("bad_order_date")),
         F.when(amounts.repaired_sales(s, q, p).isNull(), F.lit("no_amount")),
         F.when(amounts.repaired_price(s, q, p).isNull(), F.lit("no_price")),
-        F.when(F.col("_known_cst").isNull(), F.lit("unknown_customer")),
-        F.when(F.col("_known_prd").isNull(), F.lit("unknown_product"))))
+        F.when(F.col("sls_cust_id").isNull() | F.col("_no_cst").isNotNull(), F.lit("unknown_customer")),
+        F.when(F.col("sls_prd_key").isNull() | F.col("_no_prd").isNotNull(), F.lit("unknown_product"))))
     return flagged.select(*[F.col(c) for c in raw.columns], reasons.alias("reasons"))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from salesmith import jobs
 from salesmith.operators.joins import lookup
-from salesmith.plans import customers
+from salesmith.plans import audits, customers
 from tests.conftest import data_dir
 
 
@@ -43,6 +43,25 @@ def test_product_report_groups_lines_by_one_number(spark):
     assert not [line for line in shuffles if "product_name" in line and "order_number" in line]
 
 
+def test_lines_with_few_unknown_keys_are_marked_without_a_shuffle(spark):
+    lines = spark.createDataFrame(
+        [("SO1", "A", 1, 20240101, 20240102, 20240103, 5, 1, 5), ("SO2", "B", 1, 20240101, None, None, 5, 1, 5),
+         ("SO3", None, 2, 20240101, None, None, 5, 1, 5), ("SO3", "A", None, 20240101, None, None, 5, 1, 5)],
+        "sls_ord_nm string, sls_prd_key string, sls_cust_id long, sls_order_dt int, sls_ship_dt int, "
+        "sls_due_dt int, sls_sales int, sls_quantity int, sls_price int")
+    known = spark.createDataFrame([(1,), (1,), (None,)], "cst_id long")
+    products = spark.createDataFrame([("A",), ("A",), (None,)], "prd_key string")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        marked = audits.bad_sales_reasons(lines, known, products)
+        assert "Exchange hashpartitioning(sls_" not in plan(marked)
+        found = [(r.sls_ord_nm, r.reasons) for r in marked.orderBy("sls_ord_nm", "sls_cust_id").collect()]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert found == [("SO1", []), ("SO2", ["unknown_product"]), ("SO3", ["unknown_customer"]),
+                     ("SO3", ["unknown_customer", "unknown_product"])]
+
+
 def test_suggestions_look_only_at_the_best_partners(spark):
     """Customer 1 owns the two best partners of A, so the third and fourth are suggested."""
     lines = spark.createDataFrame([(1, p) for p in "ABC"] + [(2, "A")], "sls_cust_id long, sls_prd_key string")
