@@ -73,3 +73,10 @@ def test_suggestions_look_only_at_the_best_partners(spark):
     assert "place" in plan(found)
     rows = sorted((r.customer_id, r.rank, r.product_number, r.because_of) for r in found.collect())
     assert rows == [(1, 1, "D", "A"), (1, 2, "E", "A"), (2, 1, "B", "A"), (2, 2, "C", "A")]
+
+
+def test_country_comes_with_the_customer_key(spark):
+    """A second join by customer would shuffle all lines again."""
+    by_country = plan(jobs.sales_by_country(spark, data_dir("sf0.001")))
+    joins = [line for line in by_country.splitlines() if "Join" in line]
+    assert joins and not [line for line in joins if "Join [customer_key" in line]
