@@ -1,7 +1,9 @@
 """Joins and groupings that stay small when the tables grow."""
 
 import contextlib
+import datetime as dt
 import io
+import math
 
 from pyspark.sql import functions as F
 
@@ -80,3 +82,14 @@ def test_country_comes_with_the_customer_key(spark):
     by_country = plan(jobs.sales_by_country(spark, data_dir("sf0.001")))
     joins = [line for line in by_country.splitlines() if "Join" in line]
     assert joins and not [line for line in joins if "Join [customer_key" in line]
+
+
+def test_orders_of_a_customer_are_counted_without_copies_of_the_lines(spark):
+    purchases = spark.createDataFrame(
+        [(1, "A", dt.date(2023, 1, 1)), (1, "A", dt.date(2024, 5, 1)), (1, "B", dt.date(2023, 2, 1)),
+         (1, None, dt.date(2024, 6, 1)), (1, "C", dt.date(2024, 7, 1))], "customer_id long, sls_ord_nm string, day date")
+    habits = customers._habits(purchases, dt.date(2024, 7, 1))
+    assert "Expand" not in plan(habits)
+    row = habits.first()
+    assert (row.orders_before, row.last_order_date) == (2, dt.date(2024, 6, 1))
+    assert round(row.lately, 6) == round(math.log1p(1), 6)
