@@ -7,9 +7,12 @@ import contextlib
 import io
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import data_dir
 from salesmith import jobs
+from salesmith.config import DEFAULT_LOAD_TIME
+from salesmith.plans import deliveries
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython",
              "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
@@ -50,6 +53,14 @@ def test_top_rows_are_cut_before_the_shuffle(spark, name):
     assert "WindowGroupLimit" in plan
 
 
+def test_delivery_that_only_adds_rows_leaves_the_stored_table_in_place(spark):
+    table = jobs.silver_locations(spark, data_dir("sf0.001"))
+    added = table.limit(3).drop(deliveries.STAMP).withColumn("n", F.lit(1).cast("long")).localCheckpoint()
+    after = deliveries._exchange(table, added, DEFAULT_LOAD_TIME)
+    assert "Exchange" not in plan_of(after)
+    assert after.count() == table.count() + 3
+
+
 def test_scan_reads_only_needed_columns_and_pushes_filters(spark):
     plan = plan_of(jobs.order_fulfillment_times(spark, data_dir("sf0.001")))
     read = [line for line in plan.splitlines() if line.startswith("ReadSchema")][0]
