@@ -151,6 +151,18 @@ def test_rows_before_matches_brute_force(spark):
             assert b == sum(1 for x in present if (x > v if descending else x < v))
 
 
+def test_shuffled_lookup_keeps_group_columns(spark):
+    """On either side, and also as the key."""
+    fact = spark.createDataFrame([(1, "x"), (2, "y"), (None, "z")], "_group int, v string")
+    dim = spark.createDataFrame([(1, 7), (2, 8)], "k int, other int")
+    found = lookup(fact, dim, "_group", "k", right_rows=2, broadcast_bytes=0)
+    assert rows(found) == rows(lookup(fact, dim, "_group", "k"))
+    named = dim.withColumnRenamed("other", "_group")
+    lines = fact.withColumnRenamed("_group", "n")
+    found = lookup(lines, named, "n", "k", right_rows=2, broadcast_bytes=0)
+    assert rows(found) == rows(lookup(lines, named, "n", "k"))
+
+
 def test_shuffled_lookup_equals_plain_join(spark):
     rnd = random.Random(5)
     fact = spark.createDataFrame(
