@@ -53,6 +53,12 @@ def test_top_rows_are_cut_before_the_shuffle(spark, name):
     assert "WindowGroupLimit" in plan
 
 
+def test_reconciliation_adds_up_the_fact_and_each_report_once(spark):
+    scans = [line for line in plan_of(jobs.report_reconciliation(spark, data_dir("sf0.001"))).splitlines()
+             if line.startswith("ReadSchema") and "sls_quantity" in line]
+    assert len(scans) == 3
+
+
 def test_delivery_that_only_adds_rows_leaves_the_stored_table_in_place(spark):
     table = jobs.silver_locations(spark, data_dir("sf0.001"))
     added = table.limit(3).drop(deliveries.STAMP).withColumn("n", F.lit(1).cast("long")).localCheckpoint()
