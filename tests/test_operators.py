@@ -153,6 +153,9 @@ def test_rows_before_matches_brute_force(spark):
 
 def test_shuffled_lookup_keeps_group_columns(spark):
     """On either side, and also as the key."""
+    def rows(df):
+        return set(map(tuple, df.collect()))
+
     fact = spark.createDataFrame([(1, "x"), (2, "y"), (None, "z")], "_group int, v string")
     dim = spark.createDataFrame([(1, 7), (2, 8)], "k int, other int")
     found = lookup(fact, dim, "_group", "k", right_rows=2, broadcast_bytes=0)
