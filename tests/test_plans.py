@@ -5,14 +5,16 @@ from __future__ import annotations
 
 import contextlib
 import io
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
 from salesmith import jobs
-from salesmith.config import DEFAULT_LOAD_TIME
-from salesmith.plans import deliveries
+from salesmith.config import DEFAULT_AS_OF, DEFAULT_LOAD_TIME
+from salesmith.operators.keys import Numbered
+from salesmith.plans import deliveries, gold, reports
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython",
              "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
@@ -67,6 +69,22 @@ def test_delivery_that_only_adds_rows_leaves_the_stored_table_in_place(spark):
     assert after.count() == table.count() + 3
 
 
+def test_reports_over_a_stored_fact_look_up_merged_customers_only(spark):
+    """The customers are said to be too many to broadcast."""
+    star = jobs._star(spark, data_dir("odd"), DEFAULT_AS_OF, DEFAULT_LOAD_TIME)
+    expected = Counter(map(tuple, reports.customer_totals(star, DEFAULT_AS_OF).collect()))
+    stored = gold.Star(Numbered(star.customers.df, 10**9), star.products, star.fact.localCheckpoint())
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        totals = reports.customer_totals(stored, DEFAULT_AS_OF)
+        joins = [line for line in plan_of(totals).splitlines() if "SortMergeJoin LeftOuter" in line]
+        assert len(joins) == 1  # the one that names the groups
+        assert Counter(map(tuple, totals.collect())) == expected
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_scan_reads_only_needed_columns_and_pushes_filters(spark):
     plan = plan_of(jobs.order_fulfillment_times(spark, data_dir("sf0.001")))
     read = [line for line in plan.splitlines() if line.startswith("ReadSchema")][0]
