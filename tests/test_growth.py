@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from salesmith import jobs
 from salesmith.operators.joins import lookup
-from salesmith.plans import audits, customers
+from salesmith.plans import audits, customers, orders
 from tests.conftest import data_dir
 
 
@@ -93,3 +93,13 @@ def test_orders_of_a_customer_are_counted_without_copies_of_the_lines(spark):
     row = habits.first()
     assert (row.orders_before, row.last_order_date) == (2, dt.date(2024, 6, 1))
     assert round(row.lately, 6) == round(math.log1p(1), 6)
+
+
+def test_pairs_are_counted_by_number(spark):
+    """Product numbers are texts, which would be shuffled with every pair. The orders are made up."""
+    lines = spark.createDataFrame(
+        [(o, p) for o, items in (("1", "bBa"), ("2", "aBBz"), ("3", "Ba"), ("4", "b")) for p in items]
+        + [(None, "a"), ("5", None)], "sls_ord_nm string, sls_prd_key string")
+    found = orders.product_pairs_bought_together(lines, min_orders=2)
+    assert "hashpartitioning(product_a" not in plan(found)
+    assert [tuple(r) for r in found.collect()] == [("B", "a", 3, 0.75, 1.0, 1.0, 0.75 / (0.75 * 0.75))]
