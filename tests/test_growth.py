@@ -103,3 +103,19 @@ def test_pairs_are_counted_by_number(spark):
     found = orders.product_pairs_bought_together(lines, min_orders=2)
     assert "hashpartitioning(product_a" not in plan(found)
     assert [tuple(r) for r in found.collect()] == [("B", "a", 3, 0.75, 1.0, 1.0, 0.75 / (0.75 * 0.75))]
+
+
+def test_only_old_lines_are_looked_up_when_customers_are_erased(spark):
+    """Customers with a later line are active, so their lines can stay where they are. All rows are made up."""
+    people = spark.createDataFrame([(1, "A"), (2, "B")], "cst_id int, cst_key string")
+    others = spark.createDataFrame([("A",), ("B",)], "cid string")
+    lines = spark.createDataFrame(
+        [("old", 1, 20200101, None), ("undated", 1, 0, None), ("old", 2, 20200101, None),
+         ("shipped late", 2, None, 20240101), ("new", 2, 20240101, None), ("nobody", None, None, None)],
+        "sls_ord_nm string, sls_cust_id int, sls_order_dt int, sls_ship_dt int")
+    tables = {"crm_cust_info": people, "erp_cust_az12": others, "erp_loc_a101": others, "crm_sales_details": lines}
+    erased = customers.erase_customers(tables, people.where("cst_id = 1").select("cst_id"), dt.date(2022, 1, 1))
+    assert "Union" in plan(erased["crm_sales_details"])
+    assert sorted((r[0], r[1] or 0) for r in erased["crm_sales_details"].collect()) == [
+        ("new", 2), ("nobody", 0), ("old", 0), ("old", 2), ("shipped late", 2), ("undated", 0)]
+    assert [r.cst_id for r in erased["crm_cust_info"].collect()] == [2]
