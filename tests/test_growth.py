@@ -119,3 +119,10 @@ def test_only_old_lines_are_looked_up_when_customers_are_erased(spark):
     assert sorted((r[0], r[1] or 0) for r in erased["crm_sales_details"].collect()) == [
         ("new", 2), ("nobody", 0), ("old", 0), ("old", 2), ("shipped late", 2), ("undated", 0)]
     assert [r.cst_id for r in erased["crm_cust_info"].collect()] == [2]
+
+
+def test_monthly_trend_copies_orders_not_lines(spark):
+    """Each kind of distinct count copies its input, which a task has to hold."""
+    copies = [line for line in plan(jobs.sales_monthly_trend(spark, data_dir("sf0.001"))).splitlines()
+              if "Expand" in line]
+    assert copies and not [line for line in copies if "sales_amount" in line]
