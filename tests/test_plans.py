@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from conftest import data_dir
 from salesmith import jobs
 from salesmith.config import DEFAULT_AS_OF, DEFAULT_LOAD_TIME
+from salesmith.operators.joins import lookup
 from salesmith.operators.keys import Numbered
 from salesmith.plans import deliveries, gold, reports
 
@@ -91,3 +92,11 @@ def test_scan_reads_only_needed_columns_and_pushes_filters(spark):
     assert "sls_ord_nm" not in read and "sls_prd_key" not in read
     dims = plan_of(jobs.customers_without_orders(spark, data_dir("sf0.001")))
     assert "PushedFilters" in dims
+
+
+def test_shuffled_lookup_leaves_out_unused_columns(spark, scratch):
+    spark.range(9).selectExpr("id", "id % 3 AS k", "'-' AS unused").write.parquet(f"{scratch}/lines")
+    found = lookup(spark.read.parquet(f"{scratch}/lines"), spark.range(3).toDF("dk"), "k", "dk",
+                   right_rows=3, broadcast_bytes=0).select("id", "dk")
+    assert "unused" not in plan_of(found)
+    assert found.count() == 9
