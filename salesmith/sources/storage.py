@@ -26,6 +26,9 @@ from pyspark.sql import functions as F
 
 from salesmith.config import checkpoint_dir
 
+# Tables are written once and kept, so they are worth a denser codec than Spark's default.
+CODEC = "zstd"
+
 
 def new_version() -> str:
     """A version id that sorts by creation time and never repeats."""
@@ -67,7 +70,7 @@ class LayerStore:
 
         def write(item: tuple[str, DataFrame]) -> None:
             name, df = item
-            writer = df.write.mode("overwrite")
+            writer = df.write.mode("overwrite").option("compression", CODEC)
             if name in partition_by:
                 writer = writer.partitionBy(*partition_by[name])
             writer.parquet(self.table_path(layer, version, name))
